@@ -61,18 +61,31 @@ def exact_quantiles(
     xs = {c: F.col(c).cast("double") for c in columns}
     valid = {c: xs[c].isNotNull() & ~F.isnan(xs[c]) for c in columns}
 
-    # Pass 1: counts and sketch brackets, one row per group.
+    # Pass 1: counts and one sketch per column giving every bracket of its specs.
     stat_exprs = []
     for c in columns:
         stat_exprs.append(F.count(F.when(valid[c], F.lit(1))).alias(f"n__{c}"))
+    points: dict[str, list[float]] = {c: [] for c in columns}
+    where: dict[int, tuple[str, int, int]] = {}
     for i, (_, c, p) in enumerate(specs):
         lo, hi = _bracket_points(p, relative_error)
+        where[i] = (c, len(points[c]), len(points[c]) + 1)
+        points[c] += [lo, hi]
+    for j, c in enumerate(columns):
         stat_exprs.append(
-            F.percentile_approx(F.when(valid[c], xs[c]), F.array(F.lit(lo), F.lit(hi)), accuracy)
-            .alias(f"b__{i}")
+            F.percentile_approx(F.when(valid[c], xs[c]), F.array(*[F.lit(v) for v in points[c]]), accuracy)
+            .alias(f"sk__{j}")
         )
     base = df.select(*group_cols, *[F.when(valid[c], xs[c]).alias(c) for c in columns])
-    stats = base.groupBy(*group_cols).agg(*stat_exprs) if group_cols else base.agg(*stat_exprs)
+    sketches = base.groupBy(*group_cols).agg(*stat_exprs) if group_cols else base.agg(*stat_exprs)
+    col_index = {c: j for j, c in enumerate(columns)}
+    stats = sketches.select(
+        *group_cols, *[F.col(f"n__{c}") for c in columns],
+        *[F.array(F.col(f"sk__{col_index[c]}")[a], F.col(f"sk__{col_index[c]}")[b]).alias(f"b__{i}")
+          for i, (c, a, b) in where.items()],
+    )
+    if group_cols:
+        stats = stats.persist()
 
     # Per spec: target position and bracket.
     spec_rows = []

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from outletlens import presets
 
 
+# Above this many groups, per-group statistics are shuffle-joined instead of broadcast.
+MAX_BROADCAST_GROUPS = 100_000
+
+
 def _sum_in_order(cols: list[str]) -> Column:
     """a + b + c + d, added left to right; null if any term is null."""
     total = F.col(cols[0])
@@ -16,12 +20,12 @@ def _sum_in_order(cols: list[str]) -> Column:
     return total
 
 
-def operating_kpis(cleaned: DataFrame) -> DataFrame:
+def operating_kpis(cleaned: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
     """Add the KPIs to every cleaned row.
 
     ``revenue_quality_score`` needs the population mean and deviation of
-    ``aov * total_net_profit`` over the whole table; they come from one
-    partially aggregated pass and are inlined as literals.
+    ``aov * total_net_profit`` over the whole table (or over each group of
+    ``group_cols``); they come from one partially aggregated pass.
     """
     revenue = ["instorerevenue", "ubereatsrevenue", "doordashrevenue", "selfdeliveryrevenue"]
     profit = ["instorenetprofit", "ubereatsnetprofit", "doordashnetprofit", "selfdeliverynetprofit"]
@@ -44,14 +48,22 @@ def operating_kpis(cleaned: DataFrame) -> DataFrame:
         "instore_reliance": F.col("instoreshare"),
     })
     x = F.col("aov") * F.col("total_net_profit")
-    stats = with_totals.agg(F.avg(x).alias("mean"), F.stddev_pop(x).alias("sd")).collect()[0]
-    mean, sd = stats["mean"], stats["sd"]
-    if mean is None:
-        quality = F.lit(None).cast("double")
-    elif sd == 0:
-        quality = F.when(x.isNotNull(), F.lit(0.0))
+    if group_cols:
+        # One statistics row per group (e.g. per month), broadcast back when the group count allows.
+        stats = with_totals.groupBy(*group_cols).agg(F.avg(x).alias("__rq_mean"), F.stddev_pop(x).alias("__rq_sd"))
+        right = F.broadcast(stats) if stats.count() <= MAX_BROADCAST_GROUPS else stats
+        with_totals = with_totals.join(right, on=group_cols, how="left")
+        mean_c, sd_c = F.col("__rq_mean"), F.col("__rq_sd")
+        quality = F.when(sd_c == 0, F.when(x.isNotNull(), F.lit(0.0))).otherwise((x - mean_c) / sd_c)
     else:
-        quality = (x - F.lit(mean)) / F.lit(sd)
+        stats = with_totals.agg(F.avg(x).alias("mean"), F.stddev_pop(x).alias("sd")).collect()[0]
+        mean, sd = stats["mean"], stats["sd"]
+        if mean is None:
+            quality = F.lit(None).cast("double")
+        elif sd == 0:
+            quality = F.when(x.isNotNull(), F.lit(0.0))
+        else:
+            quality = (x - F.lit(mean)) / F.lit(sd)
     featured = with_totals.withColumn("revenue_quality_score", quality)
     base_cols = [c for c in cleaned.columns if c not in presets.KPIS]
     return featured.select(*base_cols, *presets.KPIS)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outletlens import presets
-from outletlens.functions.quantiles import exact_quantile_values
+from outletlens.functions.quantiles import exact_quantile_values, exact_quantiles
 from outletlens.functions.stats import round_half_even
 
 NEUTRAL = 0.5
@@ -89,15 +89,23 @@ def growth_band(score: Column) -> Column:
             .otherwise(F.lit(presets.BAND_CAUTION)))
 
 
-def growth_index(featured: DataFrame, bounds: dict[str, float | None]) -> DataFrame:
-    """Add the seven normalised components, ``gpi_score`` and ``gpi_band``."""
-    norms = {}
-    for out, kpi, transform, _ in presets.GPI_COMPONENTS:
-        lo = bounds[_q_name(kpi, presets.GPI_LOWER_Q)]
-        hi = bounds[_q_name(kpi, presets.GPI_UPPER_Q)]
-        t = bounds.get(_q_name(kpi, presets.GPI_TARGET_Q))
-        norms[out] = _norm(F.col(kpi).cast("double"), transform, lo, t, hi)
-    with_norms = featured.withColumns(norms)
+def _norm_columns(x: Column, transform: str, lo: Column, t: Column | None, hi: Column) -> Column:
+    """The same normalisation with bounds held in columns (one set per group)."""
+    degenerate = lo.isNull() | hi.isNull() | (F.abs(hi - lo) <= F.lit(1e-8) + F.lit(1e-5) * F.abs(lo))
+    clipped = F.least(F.greatest(x, lo), hi)
+    if transform == "balanced":
+        denom = F.greatest(F.abs(t - lo), F.abs(hi - t))
+        value = F.least(F.greatest(F.lit(1.0) - F.abs(clipped - t) / denom, F.lit(0.0)), F.lit(1.0))
+        degenerate = degenerate | (denom <= F.lit(1e-8))
+    else:
+        value = (clipped - lo) / (hi - lo)
+        if transform == "minmax_inverted":
+            value = F.lit(1.0) - value
+    return F.when(degenerate | x.isNull() | F.isnan(x), F.lit(NEUTRAL)).otherwise(value)
+
+
+def _weighted_score(df: DataFrame, norms: dict[str, Column]) -> DataFrame:
+    with_norms = df.withColumns(norms)
     weighted = None
     for out, _, _, w in presets.GPI_COMPONENTS:
         term = F.lit(w) * F.col(out)
@@ -107,6 +115,38 @@ def growth_index(featured: DataFrame, bounds: dict[str, float | None]) -> DataFr
     return with_norms.withColumn("gpi_score", score).withColumn("gpi_band", growth_band(F.col("gpi_score")))
 
 
+def growth_index(featured: DataFrame, bounds: dict[str, float | None]) -> DataFrame:
+    """Add the seven normalised components, ``gpi_score`` and ``gpi_band`` (one set of bounds)."""
+    norms = {}
+    for out, kpi, transform, _ in presets.GPI_COMPONENTS:
+        lo = bounds[_q_name(kpi, presets.GPI_LOWER_Q)]
+        hi = bounds[_q_name(kpi, presets.GPI_UPPER_Q)]
+        t = bounds.get(_q_name(kpi, presets.GPI_TARGET_Q))
+        norms[out] = _norm(F.col(kpi).cast("double"), transform, lo, t, hi)
+    return _weighted_score(featured, norms)
+
+
+def growth_index_grouped(featured: DataFrame, group_cols: list[str], max_broadcast_groups: int = 100_000
+                         ) -> DataFrame:
+    """The index computed separately within each group (every percentile taken over the group only).
+
+    The per-group bounds are one row per group; they are broadcast when the
+    group count is within ``max_broadcast_groups`` and shuffle-joined otherwise.
+    """
+    bounds = exact_quantiles(featured, gpi_quantile_specs(), group_cols)
+    n_groups = bounds.count()
+    right = F.broadcast(bounds) if n_groups <= max_broadcast_groups else bounds
+    joined = featured.join(right, on=group_cols, how="left")
+    norms = {}
+    for out, kpi, transform, _ in presets.GPI_COMPONENTS:
+        lo = F.col(_q_name(kpi, presets.GPI_LOWER_Q))
+        hi = F.col(_q_name(kpi, presets.GPI_UPPER_Q))
+        t = F.col(_q_name(kpi, presets.GPI_TARGET_Q)) if transform == "balanced" else None
+        norms[out] = _norm_columns(F.col(kpi).cast("double"), transform, lo, t, hi)
+    scored = _weighted_score(joined, norms)
+    return scored.select(*featured.columns, *norms.keys(), "gpi_score", "gpi_band")
+
+
 def dense_score_rank(scored: DataFrame, score_col: str = "gpi_score", rank_col: str = "gpi_rank") -> DataFrame:
     """Dense rank of the score, highest first, without a global window over all rows.
 

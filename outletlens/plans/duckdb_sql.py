@@ -373,3 +373,58 @@ STATEMENTS = {
     "band_distribution": BAND_DISTRIBUTION_SQL,
     "saved_view_matches": SAVED_VIEW_MATCHES_SQL,
 }
+
+
+# -- month by month: every statistic taken within the month ---------------------------
+
+def _monthly_ctes() -> tuple[str, ...]:
+    current = (
+        f"mcleaned AS (SELECT {_CLEANED_LIST} FROM parsed "
+        "QUALIFY row_number() OVER (PARTITION BY restaurantid, as_of "
+        "ORDER BY loaded_at DESC, batch_id DESC, line_no DESC) = 1)"
+    )
+    featured = (
+        FEATURED_CTE.replace("FROM cleaned)", "FROM mcleaned)")
+        .replace("rq AS (SELECT avg(rq_x) AS m, stddev_pop(rq_x) AS s FROM kpi0)",
+                 "rq AS (SELECT as_of AS rq_as_of, avg(rq_x) AS m, stddev_pop(rq_x) AS s FROM kpi0 GROUP BY as_of)")
+        .replace("FROM kpi0, rq)", "FROM kpi0 JOIN rq ON rq.rq_as_of = kpi0.as_of)")
+        .replace("featured AS (", "mfeatured AS (")
+    )
+    bounds = (f"mb AS (SELECT as_of AS b_as_of, {_bounds_select()} FROM mfeatured GROUP BY as_of)")
+    norms = _NORMS.replace("b.", "mb.")
+    scored = (
+        f"mnormed AS (SELECT mfeatured.*, {norms} FROM mfeatured JOIN mb ON mb.b_as_of = mfeatured.as_of), "
+        f"mscores AS (SELECT *, round_even(least(greatest(({_WEIGHTED}) * 1e2, 0.0), 100.0) * 1e2, 0) / 1e2 "
+        "AS gpi_score FROM mnormed), "
+        "monthly AS (SELECT *, CASE WHEN gpi_score >= 70 THEN 'High Potential' WHEN gpi_score >= 45 "
+        "THEN 'Moderate Potential' ELSE 'Caution Zone' END AS gpi_band FROM mscores)"
+    )
+    return (PARSED_CTE, current, featured, bounds, scored)
+
+
+MONTHLY_PORTFOLIO_CARDS_SQL = _with(*_monthly_ctes()) + (
+    "SELECT as_of, CAST(count(*) AS BIGINT) AS outlets, avg(gpi_score) AS avg_gpi_score, "
+    "quantile_cont(gpi_score, 0.5) AS median_gpi_score, "
+    "CAST(count(*) FILTER (WHERE gpi_band = 'High Potential') AS BIGINT) AS high_potential_count, "
+    "CAST(count(*) FILTER (WHERE gpi_band = 'Caution Zone') AS BIGINT) AS caution_zone_count, "
+    "avg(total_revenue) AS avg_total_revenue, avg(total_net_profit) AS avg_total_net_profit "
+    "FROM monthly GROUP BY as_of ORDER BY as_of"
+)
+
+BAND_MIGRATION_SQL = _with(*_monthly_ctes()) + (
+    "SELECT m.as_of, p.gpi_band AS from_band, m.gpi_band AS to_band, CAST(count(*) AS BIGINT) AS outlets "
+    "FROM monthly m JOIN monthly p ON p.restaurantid = m.restaurantid "
+    "AND p.as_of = CAST(m.as_of - INTERVAL 1 MONTH AS DATE) GROUP BY ALL"
+)
+
+OUTLET_SCORE_HISTORY_SQL = _with(*_monthly_ctes()) + (
+    "SELECT restaurantid, as_of, gpi_score, gpi_band, "
+    "lag(as_of) OVER (PARTITION BY restaurantid ORDER BY as_of) AS previous_as_of, "
+    "gpi_score - lag(gpi_score) OVER (PARTITION BY restaurantid ORDER BY as_of) AS score_change FROM monthly"
+)
+
+STATEMENTS.update({
+    "monthly_portfolio_cards": MONTHLY_PORTFOLIO_CARDS_SQL,
+    "band_migration": BAND_MIGRATION_SQL,
+    "outlet_score_history": OUTLET_SCORE_HISTORY_SQL,
+})

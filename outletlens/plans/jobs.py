@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from outletlens import presets, session
-from outletlens.operators import cleaning, portfolio, profiles, scoring, views
+from outletlens.operators import (
+    cleaning, features, metrics, monthly, portfolio, profiles, reduction, scoring, views,
+)
 from outletlens.plans.stages import PortfolioRun
 
 
 def _run(spark: SparkSession, data_dir: str, labelling: str = presets.DEFAULT_LABELLING) -> PortfolioRun:
-    return PortfolioRun(spark, data_dir, labelling=labelling)
+    return PortfolioRun.for_data(spark, data_dir, labelling=labelling)
 
 
 # -- ingest and audits -------------------------------------------------------
@@ -30,10 +32,10 @@ def ingest_outlet_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = _run(spark, data_dir)
     cleaned = run.cleaned
-    session.write_table(run.header_audit, run.stage_path("feed_headers_standardized"))
-    session.write_table(cleaning.measure_quality_audit(cleaned), run.stage_path("measure_quality_audit"))
-    session.write_table(cleaning.rate_range_audit(cleaned), run.stage_path("rate_range_audit"))
-    session.write_table(cleaning.quarantined_lines(run.parsed), run.stage_path("quarantined_lines"))
+    run.store("feed_headers_standardized", run.header_audit)
+    run.store("measure_quality_audit", cleaning.measure_quality_audit(cleaned))
+    run.store("rate_range_audit", cleaning.rate_range_audit(cleaned))
+    run.store("quarantined_lines", cleaning.quarantined_lines(run.parsed))
     return cleaned
 
 
@@ -71,7 +73,7 @@ def late_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def engineer_outlet_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows with the nine operating KPIs (the featured table), written and read back."""
     run = _run(spark, data_dir)
-    return session.write_table(run.featured, run.stage_path("featured"))
+    return run.store("featured", run.featured)
 
 
 def score_growth_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,3 +211,129 @@ def saved_view_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
     final = run.final()
     return views.saved_view_leaderboard(views.saved_view_matches(run.saved_views, final), final)
+
+
+# -- month by month ---------------------------------------------------------------------
+
+def _monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir).monthly_scores
+
+
+def monthly_portfolio_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly.monthly_portfolio_cards(_monthly(spark, data_dir))
+
+
+def band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly.band_migration(_monthly(spark, data_dir))
+
+
+def outlet_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly.outlet_score_history(_monthly(spark, data_dir))
+
+
+# -- feature matrix and components ------------------------------------------------------
+
+def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled matrix of complete outlets; writes the fitted state and how many outlets were left out."""
+    run = _run(spark, data_dir)
+    run.state_table  # written beside the matrix
+    left_out = run.cleaned.count() - run.complete.count()
+    run.store("feature_matrix_left_out", spark.createDataFrame([(int(left_out),)], "outlets_left_out bigint"))
+    return run.matrix
+
+
+def apply_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matrix rows from the saved state: the state is read back from its table, never refitted."""
+    run = _run(spark, data_dir)
+    saved = run.state_table  # the written state table, read back from its file
+    return features.apply_feature_state(run.cleaned, features.state_from_table(saved))
+
+
+def skewed_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.skewness_table(_run(spark, data_dir).complete)
+
+
+def feature_model_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir).state_table
+
+
+def reduce_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten PC scores per outlet; writes the variance ratios and the loadings."""
+    run = _run(spark, data_dir)
+    run.store("pca_variance", reduction.variance_table(spark, run.pca))
+    run.store("pca_loadings", reduction.loadings_table(spark, run.pca))
+    return run.pc_scores
+
+
+def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reduction.variance_table(spark, _run(spark, data_dir).pca)
+
+
+def pca_top_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reduction.top_loadings(reduction.loadings_table(spark, _run(spark, data_dir).pca))
+
+
+def pca_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reduction.themes(reduction.loadings_table(spark, _run(spark, data_dir).pca))
+
+
+# -- quality of stored labellings ------------------------------------------------------------
+
+def _dispersion(spark: SparkSession, data_dir: str):
+    run = _run(spark, data_dir)
+    names = run.labelling_names
+    stats = metrics.cluster_stats(run.points(names))
+    return names, stats, metrics.dispersion_metrics(stats, len(names))
+
+
+def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _run(spark, data_dir)
+    res = metrics.silhouette_summary(run.points(), run.labelling_names)
+    return metrics.to_frame(spark, res[["labelling", "rows", "clusters", "silhouette"]],
+                            "labelling string, rows bigint, clusters bigint, silhouette double")
+
+
+def approximate_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _run(spark, data_dir)
+    res = metrics.silhouette_summary(run.points(), run.labelling_names,
+                                     sample_rows=metrics.SILHOUETTE_SAMPLE_ROWS)
+    res = res.rename(columns={"silhouette": "silhouette_estimate"})
+    return metrics.to_frame(spark, res[["labelling", "rows", "sample_rows", "silhouette_estimate", "exact"]],
+                            "labelling string, rows bigint, sample_rows bigint, silhouette_estimate double, "
+                            "exact boolean")
+
+
+def calinski_harabasz_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    names, _, recs = _dispersion(spark, data_dir)
+    return spark.createDataFrame([(names[r["j"]], r["clusters"], r["calinski_harabasz"]) for r in recs],
+                                 "labelling string, clusters bigint, calinski_harabasz double")
+
+
+def davies_bouldin_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    names, _, recs = _dispersion(spark, data_dir)
+    return spark.createDataFrame([(names[r["j"]], r["clusters"], r["davies_bouldin"]) for r in recs],
+                                 "labelling string, clusters bigint, davies_bouldin double")
+
+
+def cluster_inertia(spark: SparkSession, data_dir: str) -> DataFrame:
+    names, stats, recs = _dispersion(spark, data_dir)
+    totals = {r["j"]: r["inertia"] for r in recs}
+    rows = [(names[int(r.j)], int(r.cluster), int(r.size), float(r.inertia), totals[int(r.j)])
+            for r in stats.itertuples(index=False)]
+    return spark.createDataFrame(rows, "labelling string, cluster int, size bigint, inertia double, "
+                                       "total_inertia double")
+
+
+def adjusted_rand_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.adjusted_rand(metrics.contingency(_run(spark, data_dir).all_labels))
+
+
+def normalized_mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.normalized_mutual_info(metrics.contingency(_run(spark, data_dir).all_labels))
+
+
+def centroid_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _run(spark, data_dir)
+    res = metrics.centroid_shift(run.points(), run.labelling_names)
+    return metrics.to_frame(spark, res, "labelling_a string, labelling_b string, matched_pairs bigint, "
+                                        "centroid_shift double")

@@ -10,19 +10,71 @@ cuts their lineage and survives lost executors.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outletlens import presets, session
-from outletlens.operators import actions, cleaning, kpis, profiles, scoring
+from outletlens.operators import (
+    actions, cleaning, features, kpis, metrics, monthly, profiles, reduction, scoring,
+)
 from outletlens.sources import tables
 
 
+# Bump when a stage's definition changes, so older materialised stages are not reused.
+STAGE_FORMAT = 1
+INPUT_TABLES = (tables.FIGURES, tables.COHORTS, tables.SAVED_VIEWS, tables.FEED_HEADERS)
+_RUNS: dict[tuple, "PortfolioRun"] = {}
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the input files (paths, sizes, modification times) and the stage format.
+
+    Listing file status is a metadata call on the file system; no data is read.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [str(STAGE_FORMAT), data_dir.rstrip("/")]
+    for name in INPUT_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(tables.table_path(data_dir, name))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            parts.append(f"{name}:absent")
+            continue
+        it = fs.listFiles(path, True)
+        files = []
+        while it.hasNext():
+            st = it.next()
+            files.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        parts += sorted(files)
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:20]
+
+
 class PortfolioRun:
     """Stage tables of one pipeline run over one data folder."""
 
+    @classmethod
+    def for_data(cls, spark: SparkSession, data_dir: str,
+                 labelling: str = presets.DEFAULT_LABELLING) -> "PortfolioRun":
+        """The run for this data folder, shared by every query of the session.
+
+        Stage tables are deterministic functions of the input files, so a run is
+        keyed by a fingerprint of those files: unchanged input reuses the
+        materialised stages (and resumes after a stop), changed input starts a
+        new run folder.
+        """
+        fp = input_fingerprint(spark, data_dir)
+        key = (spark.sparkContext.applicationId, data_dir, fp, labelling)
+        run = _RUNS.get(key)
+        if run is None:
+            run_dir = session.named_run_dir(spark, f"portfolio-{fp}")
+            run = cls(spark, data_dir, labelling=labelling, run_dir=run_dir)
+            _RUNS[key] = run
+        return run
+
     def __init__(self, spark: SparkSession, data_dir: str, labelling: str = presets.DEFAULT_LABELLING,
                  run_dir: str | None = None, materialize: bool = True):
         self.spark = spark
@@ -45,14 +97,18 @@ class PortfolioRun:
     def stage_path(self, name: str) -> str:
         return f"{self.run_dir}/{name}"
 
-    def _store(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a stage once per run (or reuse a finished one) and continue from the file."""
-        if not self.materialize:
-            return df
+    def store(self, name: str, df: "DataFrame | Callable[[], DataFrame]") -> DataFrame:
+        """Write a stage once per run (or reuse a finished one) and continue from the file.
+
+        ``df`` may be a callable, so that a finished stage is not even planned again.
+        """
         path = self.stage_path(name)
-        if session.table_exists(self.spark, path):
+        if self.materialize and session.table_exists(self.spark, path):
             return self.spark.read.parquet(path)
-        return session.write_table(df, path)
+        frame = df() if callable(df) else df
+        if not self.materialize:
+            return frame
+        return session.write_table(frame, path)
 
     # -- inputs ------------------------------------------------------------
 
@@ -93,7 +149,12 @@ class PortfolioRun:
 
     @cached_property
     def cleaned(self) -> DataFrame:
-        return self._store("cleaned", cleaning.current_rows(self.parsed))
+        return self.store("cleaned", lambda: cleaning.current_rows(self.parsed))
+
+    @cached_property
+    def monthly_scores(self) -> DataFrame:
+        """Every outlet scored within each month of the feed."""
+        return self.store("monthly_scores", lambda: monthly.monthly_scores(self.parsed))
 
     # -- features and scores ---------------------------------------------------
 
@@ -111,7 +172,7 @@ class PortfolioRun:
 
     @cached_property
     def scored(self) -> DataFrame:
-        return self._store("scored", scoring.score_table(self.featured, self.bounds))
+        return self.store("scored", lambda: scoring.score_table(self.featured, self.bounds))
 
     # -- labellings and archetypes -------------------------------------------
 
@@ -135,14 +196,66 @@ class PortfolioRun:
         """Scored table with the labelling's cluster, archetype, action and reason."""
         name = labelling or self.labelling
         if name not in self._finals:
-            labels = self.labels(name).select(presets.KEY, F.col("cluster").alias("selected_cluster"))
-            arch = self.archetypes(name).select(F.col("cluster_id").alias("selected_cluster"),
-                                                "cluster_label_name", "cluster_description")
-            with_arch = self.scored.join(labels, presets.KEY, "left") \
-                .join(F.broadcast(arch), "selected_cluster", "left")
-            decided = actions.recommend(with_arch, self.thresholds)
-            cols = [*self.scored.columns, "selected_cluster", "cluster_label_name", "cluster_description",
-                    "strategy_recommendation", "recommendation_reason"]
+            def build() -> DataFrame:
+                labels = self.labels(name).select(presets.KEY, F.col("cluster").alias("selected_cluster"))
+                arch = self.archetypes(name).select(F.col("cluster_id").alias("selected_cluster"),
+                                                    "cluster_label_name", "cluster_description")
+                with_arch = self.scored.join(labels, presets.KEY, "left") \
+                    .join(F.broadcast(arch), "selected_cluster", "left")
+                decided = actions.recommend(with_arch, self.thresholds)
+                cols = [*self.scored.columns, "selected_cluster", "cluster_label_name", "cluster_description",
+                        "strategy_recommendation", "recommendation_reason"]
+                return decided.select(*cols)
+
             safe = "".join(ch if ch.isalnum() else "_" for ch in name)
-            self._finals[name] = self._store(f"final_{safe}", decided.select(*cols))
+            self._finals[name] = self.store(f"final_{safe}", build)
         return self._finals[name]
+
+    # -- feature matrix and components ----------------------------------------
+
+    @cached_property
+    def complete(self) -> DataFrame:
+        """Cleaned outlets whose 25 measures are all present."""
+        return features.complete_rows(self.cleaned)
+
+    @cached_property
+    def feature_state(self) -> features.FeatureState:
+        return features.fit_feature_state(self.complete)
+
+    @cached_property
+    def state_table(self) -> DataFrame:
+        return self.store("feature_state", features.state_table(self.spark, self.feature_state))
+
+    @cached_property
+    def matrix(self) -> DataFrame:
+        """(restaurantid, features): the scaled matrix of complete outlets."""
+        return self.store("feature_matrix", features.apply_feature_state(self.cleaned, self.feature_state))
+
+    @cached_property
+    def pca(self) -> reduction.PcaModel:
+        return reduction.fit_pca(self.matrix, self.feature_state.feature_names())
+
+    @cached_property
+    def pc_scores(self) -> DataFrame:
+        return self.store("pc_scores", reduction.pca_scores(self.matrix, self.pca))
+
+    @cached_property
+    def pc_matrix(self) -> DataFrame:
+        """PC scores as a matrix (restaurantid, features) of the fitted components only."""
+        k = self.pca.n_components
+        return self.pc_scores.select(presets.KEY, F.array(*[F.col(f"pc{j + 1}") for j in range(k)]).alias("features"))
+
+    # -- stored labellings as points ---------------------------------------------
+
+    @cached_property
+    def labelling_names(self) -> list[str]:
+        """Distinct labelling names (a handful of runs), sorted."""
+        return sorted(r["labelling"] for r in self.cohorts.select("labelling").distinct().collect())
+
+    @cached_property
+    def all_labels(self) -> DataFrame:
+        return tables.distinct_labels(self.cohorts)
+
+    def points(self, names: list[str] | None = None, on: str = "matrix") -> DataFrame:
+        matrix = self.matrix if on == "matrix" else self.pc_matrix
+        return metrics.make_points(matrix, self.all_labels, names or self.labelling_names)

@@ -62,6 +62,18 @@ def write_table(df: DataFrame, path: str, partition_cols: list[str] | None = Non
     return df.sparkSession.read.parquet(path)
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the reliable checkpoint folder and continue from there.
+
+    Used where a derived table feeds several passes (sketches, brackets,
+    joins), so the passes read the materialised rows instead of recomputing
+    the whole lineage, and a lost executor does not force a recomputation.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/{WORKSPACE_SUBDIR}/cut/{uuid.uuid4().hex}"
+    return write_table(df, path)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a finished Parquet table (with its success marker) is at ``path``."""
     jvm = spark.sparkContext._jvm
