@@ -389,9 +389,9 @@ def centroid_shift(points: DataFrame, names: Sequence[str]) -> pd.DataFrame:
     pair_rows = both.select(KEY, F.explode(F.array(*[
         F.when(F.col("labels")[a].isNotNull() & F.col("labels")[b].isNotNull(), F.lit(i))
         for i, (a, b) in enumerate(pairs)])).alias("pair")).where(F.col("pair").isNotNull())
-    joined = ex.join(pair_rows, KEY).where(
-        F.element_at(F.array(*[F.lit(a) for a, _ in pairs]), F.col("pair") + 1) == F.col("j")
-        | (F.element_at(F.array(*[F.lit(b) for _, b in pairs]), F.col("pair") + 1) == F.col("j")))
+    side_a = F.element_at(F.array(*[F.lit(a) for a, _ in pairs]), F.col("pair") + 1)
+    side_b = F.element_at(F.array(*[F.lit(b) for _, b in pairs]), F.col("pair") + 1)
+    joined = ex.join(pair_rows, KEY).where((side_a == F.col("j")) | (side_b == F.col("j")))
     cent = joined.groupBy("pair", "j", "cluster").agg(
         vector_to_array(Summarizer.mean(array_to_vector(F.col("features")))).alias("centroid")).toPandas()
     for (pair, j), g in cent.groupby(["pair", "j"]):
