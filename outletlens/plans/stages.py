@@ -66,6 +66,7 @@ class PortfolioRun:
         materialised stages (and resumes after a stop), changed input starts a
         new run folder.
         """
+        session.ship_package(spark)
         fp = input_fingerprint(spark, data_dir)
         key = (spark.sparkContext.applicationId, data_dir, fp, labelling)
         run = _RUNS.get(key)

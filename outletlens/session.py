@@ -84,3 +84,45 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def local_path_exists(path: str) -> bool:
     return os.path.exists(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on every executor's Python workers, once per application.
+
+    Vectorised kernels (``mapInPandas``) refer to functions of this package, so
+    the workers need it. The package is zipped into the shared checkpoint
+    folder and added with ``addPyFile``, the same as ``--py-files``.
+    """
+    import hashlib
+    import io
+    import zipfile
+
+    import outletlens
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(outletlens.__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in sorted(os.walk(root)):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    data = buf.getvalue()
+    digest = hashlib.sha256(data).hexdigest()[:16]
+    target = f"{checkpoint_root(spark)}/{WORKSPACE_SUBDIR}/pyfiles/outletlens-{digest}.zip"
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        out = fs.create(path, False)
+        out.write(bytearray(data))
+        out.close()
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
