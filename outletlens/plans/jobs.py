@@ -337,3 +337,18 @@ def centroid_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     res = metrics.centroid_shift(run.points(), run.labelling_names)
     return metrics.to_frame(spark, res, "labelling_a string, labelling_b string, matched_pairs bigint, "
                                         "centroid_shift double")
+
+
+# -- streaming -----------------------------------------------------------------------------
+
+def stream_outlet_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the feed stream over every arrived file and return the current table it maintains."""
+    from outletlens.sources.tables import FIGURES, table_path
+    from outletlens.streaming import feed
+
+    run = _run(spark, data_dir)
+    table_dir = run.stage_path("stream_current")
+    query = feed.start_feed_stream(spark, table_path(data_dir, FIGURES), table_dir,
+                                   run.stage_path("stream_checkpoint"))
+    query.awaitTermination()
+    return feed.current_table(spark, table_dir)

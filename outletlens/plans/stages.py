@@ -31,13 +31,13 @@ _RUNS: dict[tuple, "PortfolioRun"] = {}
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """A digest of the input files (paths, sizes, modification times) and the stage format.
+    """A digest of the input files (paths, sizes, modification times) and of the code that builds stages.
 
     Listing file status is a metadata call on the file system; no data is read.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [str(STAGE_FORMAT), data_dir.rstrip("/")]
+    parts = [str(STAGE_FORMAT), session.package_digest(), data_dir.rstrip("/")]
     for name in INPUT_TABLES:
         path = jvm.org.apache.hadoop.fs.Path(tables.table_path(data_dir, name))
         fs = path.getFileSystem(conf)

@@ -87,6 +87,27 @@ def local_path_exists(path: str) -> bool:
 
 
 _SHIPPED: set[str] = set()
+_DIGEST: list[str] = []
+
+
+def package_digest() -> str:
+    """A digest of this package's source, so stage tables written by other code are never reused."""
+    import hashlib
+
+    import outletlens
+
+    if not _DIGEST:
+        root = os.path.dirname(os.path.abspath(outletlens.__file__))
+        h = hashlib.sha256()
+        for folder, _, files in sorted(os.walk(root)):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    h.update(os.path.relpath(full, root).encode())
+                    with open(full, "rb") as fh:
+                        h.update(fh.read())
+        _DIGEST.append(h.hexdigest()[:16])
+    return _DIGEST[0]
 
 
 def ship_package(spark: SparkSession) -> None:
