@@ -8,6 +8,7 @@ pipeline defines as writing a table write it under a fresh run folder inside
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from outletlens import presets, session
 from outletlens.operators import (
@@ -352,3 +353,15 @@ def stream_outlet_feed(spark: SparkSession, data_dir: str) -> DataFrame:
                                    run.stage_path("stream_checkpoint"))
     query.awaitTermination()
     return feed.current_table(spark, table_dir)
+
+
+# -- embedding ---------------------------------------------------------------------------------
+
+def neighbor_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two coordinates per outlet that keep each outlet near its 15 nearest neighbours in the matrix."""
+    from outletlens.operators import embedding
+
+    run = _run(spark, data_dir)
+    edges = run.store("knn_edges", lambda: embedding.knn_edges(run.matrix))
+    start = run.pc_scores.select(presets.KEY, F.col("pc1").alias("x"), F.col("pc2").alias("y"))
+    return run.store("embedding", lambda: embedding.neighbour_layout(edges, start))
