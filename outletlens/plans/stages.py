@@ -28,6 +28,8 @@ from outletlens.sources import tables
 STAGE_FORMAT = 1
 INPUT_TABLES = (tables.FIGURES, tables.COHORTS, tables.SAVED_VIEWS, tables.FEED_HEADERS)
 _RUNS: dict[tuple, "PortfolioRun"] = {}
+# Prefix of run folder names; a different prefix starts from scratch instead of reusing stages.
+RUN_NAMESPACE = "portfolio"
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
@@ -68,10 +70,10 @@ class PortfolioRun:
         """
         session.ship_package(spark)
         fp = input_fingerprint(spark, data_dir)
-        key = (spark.sparkContext.applicationId, data_dir, fp, labelling)
+        key = (spark.sparkContext.applicationId, RUN_NAMESPACE, data_dir, fp, labelling)
         run = _RUNS.get(key)
         if run is None:
-            run_dir = session.named_run_dir(spark, f"portfolio-{fp}")
+            run_dir = session.named_run_dir(spark, f"{RUN_NAMESPACE}-{fp}")
             run = cls(spark, data_dir, labelling=labelling, run_dir=run_dir)
             _RUNS[key] = run
         return run

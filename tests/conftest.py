@@ -34,7 +34,11 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
+        session.sparkContext.setCheckpointDir(scratch)
+    # Stage tables of this test session go to their own run folders.
+    from outletlens.plans import stages
+
+    stages.RUN_NAMESPACE = os.path.basename(scratch)
     yield session
 
 
