@@ -428,3 +428,175 @@ STATEMENTS.update({
     "band_migration": BAND_MIGRATION_SQL,
     "outlet_score_history": OUTLET_SCORE_HISTORY_SQL,
 })
+
+
+# -- portfolio summaries over the final table ------------------------------------------------------
+
+_FINAL = _with(*_final_ctes())
+_R3 = "round_even({x} * 1e3, 0) / 1e3"
+_R2 = "round_even({x} * 1e2, 0) / 1e2"
+
+
+def _r(x: str, places: int) -> str:
+    return (_R3 if places == 3 else _R2).format(x=x)
+
+
+def _dominant(table: str, group: list[str], col: str, alias: str) -> str:
+    """CTE body: the most frequent non-null ``col`` per group, smallest on a tie."""
+    g = ", ".join(group)
+    return (f"{alias} AS (SELECT {g}, {col} AS {alias}_v FROM (SELECT {g}, {col}, count(*) AS c FROM {table} "
+            f"WHERE {col} IS NOT NULL GROUP BY ALL) QUALIFY row_number() OVER (PARTITION BY {g} "
+            f"ORDER BY c DESC, {col}) = 1)")
+
+
+BAND_SUMMARY_SQL = _with(*_SCORE) + (
+    "SELECT gpi_band, CAST(count(*) AS BIGINT) AS restaurant_count, "
+    + ", ".join(_r(f"{f}(gpi_score)", 3) + f" AS {f}_gpi_score" for f in ("avg", "min", "max")) + ", "
+    + ", ".join(_r(f"avg({m})", 3) + f" AS avg_{m}" for m in
+                ["scale_score", "cost_discipline_score", "aggregator_dependence", "revenue_quality_score",
+                 "total_net_profit"]) + ", "
+    + _r("count(*) * 1e2 / (SELECT count(*) FROM scored)", 2) + " AS share_pct FROM scored GROUP BY gpi_band"
+)
+
+PORTFOLIO_CARDS_SQL = _FINAL + (
+    "SELECT CAST(count(*) AS BIGINT) AS total_restaurants, " + _r("avg(gpi_score)", 3) + " AS avg_gpi_score, "
+    + _r("quantile_cont(gpi_score, 0.5)", 2) + " AS median_gpi_score, "
+    "CAST(count(*) FILTER (WHERE gpi_band = 'High Potential') AS BIGINT) AS high_potential_count, "
+    + _r("count(*) FILTER (WHERE gpi_band = 'High Potential') * 1e2 / count(*)", 2) + " AS high_potential_share_pct, "
+    + ", ".join(_r(f"avg({m})", 3) + f" AS avg_{m}" for m in
+                ["total_revenue", "total_net_profit", "cost_discipline_score", "aggregator_dependence"])
+    + " FROM final"
+)
+
+VALUE_DISTRIBUTION_SQL = _FINAL + (
+    ", counts AS (" + " UNION ALL ".join(
+        f"SELECT '{f}' AS field, CAST({f} AS VARCHAR) AS value, count(*) AS n FROM final GROUP BY {f}"
+        for f in ("strategy_recommendation", "gpi_band", "cluster_label_name")) + ") "
+    "SELECT field, value, CAST(n AS BIGINT) AS restaurant_count, "
+    + _r("n * 1e2 / (SELECT count(*) FROM final)", 2) + " AS share_pct, "
+    "CAST(row_number() OVER (PARTITION BY field ORDER BY n DESC, value ASC NULLS LAST) AS INTEGER) AS rank_in_field "
+    "FROM counts"
+)
+
+DIMENSION_DRILLDOWN_SQL = _FINAL + (
+    ", dims AS (" + " UNION ALL ".join(
+        f"SELECT '{d}' AS dimension, {d} AS value, * EXCLUDE ({d}) FROM final WHERE {d} IS NOT NULL"
+        for d in ("subregion", "cuisinetype", "segment")) + "), "
+    + _dominant("dims", ["dimension", "value"], "strategy_recommendation", "dr") + ", "
+    + _dominant("dims", ["dimension", "value"], "cluster_label_name", "da") + ", "
+    "agg AS (SELECT dimension, value, count(*) AS n, " + ", ".join(
+        f"avg({m}) AS a_{m}" for m in ["gpi_score", "total_revenue", "total_net_profit", "cost_discipline_score",
+                                       "aggregator_dependence"]) + " FROM dims GROUP BY ALL) "
+    "SELECT dimension, value, CAST(n AS BIGINT) AS restaurant_count, "
+    + _r("n * 1e2 / (SELECT count(*) FROM final)", 2) + " AS share_pct, "
+    + ", ".join(_r(f"a_{m}", 3) + f" AS avg_{m}" for m in
+                ["gpi_score", "total_revenue", "total_net_profit", "cost_discipline_score", "aggregator_dependence"])
+    + ", coalesce(dr_v, 'N/A') AS dominant_recommendation, coalesce(da_v, 'N/A') AS dominant_cluster_archetype "
+    "FROM agg LEFT JOIN dr USING (dimension, value) LEFT JOIN da USING (dimension, value)"
+)
+
+FACET_VALUES_SQL = _FINAL + (
+    "SELECT DISTINCT facet, value FROM (" + " UNION ALL ".join(
+        f"SELECT '{f}' AS facet, CAST({f} AS VARCHAR) AS value FROM final" for f in presets.FACETS)
+    + f") WHERE value IS NOT NULL AND {_trim('value')} <> ''"
+)
+
+REVENUE_PROFIT_POINTS_SQL = _FINAL + (
+    "SELECT restaurantid, cluster_label_name, total_revenue, total_net_profit, gpi_score, gpi_band, "
+    "strategy_recommendation FROM final WHERE total_revenue IS NOT NULL AND total_net_profit IS NOT NULL"
+)
+
+CLUSTER_SIZES_SQL = _with(*_FEAT, _archetype_ctes(presets.DEFAULT_LABELLING)) + (
+    "SELECT cluster_id, CAST(count(*) AS BIGINT) AS restaurant_count, "
+    "count(*) * 1e2 / (SELECT count(*) FROM labelled) AS share_pct FROM labelled GROUP BY cluster_id"
+)
+
+ACTION_SUMMARY_SQL = _FINAL + (
+    ", " + _dominant("final", ["strategy_recommendation"], "cluster_label_name", "dom") + " "
+    "SELECT strategy_recommendation, CAST(count(*) AS BIGINT) AS restaurant_count, "
+    + _r("count(*) * 1e2 / (SELECT count(*) FROM final)", 2) + " AS share_pct, "
+    + ", ".join(_r(f"avg({m})", 3) + f" AS avg_{m}" for m in
+                ["gpi_score", "cost_discipline_score", "aggregator_dependence", "expansion_headroom",
+                 "revenue_quality_score"]) + ", "
+    "CAST(count(*) FILTER (WHERE gpi_band = 'High Potential') AS BIGINT) AS high_potential_count, "
+    "CAST(count(*) FILTER (WHERE gpi_band = 'Moderate Potential') AS BIGINT) AS moderate_potential_count, "
+    "CAST(count(*) FILTER (WHERE gpi_band = 'Caution Zone') AS BIGINT) AS caution_zone_count, "
+    "coalesce(first(dom_v), 'N/A') AS dominant_cluster_archetype "
+    "FROM final LEFT JOIN dom USING (strategy_recommendation) GROUP BY strategy_recommendation"
+)
+
+
+RISK_COUNTERS_SQL = _FINAL + (
+    ", v AS (SELECT view_id, NULLIF(lower(trim(search_text, " + _SPACES + ")), '') AS needle, subregion AS f_sub, "
+    "cuisinetype AS f_cui, segment AS f_seg, gpi_band AS f_band FROM saved_views), "
+    "m AS (SELECT CAST(v.view_id AS BIGINT) AS view_id, f.* FROM v JOIN final f ON "
+    "(v.needle IS NULL OR coalesce(contains(lower(f.restaurantname), v.needle), false) "
+    "OR contains(CAST(f.restaurantid AS VARCHAR), v.needle)) "
+    "AND (v.f_sub IS NULL OR v.f_sub = 'All' OR coalesce(f.subregion = v.f_sub, false)) "
+    "AND (v.f_cui IS NULL OR v.f_cui = 'All' OR coalesce(f.cuisinetype = v.f_cui, false)) "
+    "AND (v.f_seg IS NULL OR v.f_seg = 'All' OR coalesce(f.segment = v.f_seg, false)) "
+    "AND (v.f_band IS NULL OR v.f_band = 'All' OR coalesce(f.gpi_band = v.f_band, false))) "
+    "SELECT CAST(s.view_id AS BIGINT) AS view_id, "
+    "CAST(count(m.restaurantid) FILTER (WHERE m.gpi_band = 'High Potential') AS BIGINT) AS high_potential, "
+    "CAST(count(m.restaurantid) FILTER (WHERE m.aggregator_dependence >= 0.75) AS BIGINT) AS high_dependence, "
+    "CAST(count(m.restaurantid) FILTER (WHERE m.total_net_profit <= 0) AS BIGINT) AS no_profit "
+    "FROM saved_views s LEFT JOIN m ON m.view_id = s.view_id GROUP BY s.view_id "
+    "UNION ALL SELECT CAST(NULL AS BIGINT), "
+    "CAST(count(*) FILTER (WHERE gpi_band = 'High Potential') AS BIGINT), "
+    "CAST(count(*) FILTER (WHERE aggregator_dependence >= 0.75) AS BIGINT), "
+    "CAST(count(*) FILTER (WHERE total_net_profit <= 0) AS BIGINT) FROM final"
+)
+
+SAVED_VIEW_CARDS_SQL = RISK_COUNTERS_SQL[:RISK_COUNTERS_SQL.index("SELECT CAST(s.view_id")] + (
+    "SELECT CAST(s.view_id AS BIGINT) AS view_id, CAST(count(m.restaurantid) AS BIGINT) AS matched, "
+    "CAST((SELECT count(*) FROM final) AS BIGINT) AS total, avg(m.gpi_score) AS avg_gpi_score, "
+    "avg(m.total_revenue) AS avg_total_revenue, avg(m.total_net_profit) AS avg_total_net_profit, "
+    "CAST(count(m.restaurantid) FILTER (WHERE m.gpi_band = 'High Potential') AS BIGINT) AS high_potential_count, "
+    "CAST(count(m.restaurantid) FILTER (WHERE m.strategy_recommendation = 'Scale Aggressively') AS BIGINT) "
+    "AS scale_aggressively_count FROM saved_views s LEFT JOIN m ON m.view_id = s.view_id GROUP BY s.view_id"
+)
+
+_LABEL_PAIRS = (
+    "WITH l AS (SELECT labelling, restaurantid, min(cluster) AS cluster FROM outlet_cohorts GROUP BY ALL), "
+    "c AS (SELECT a.labelling AS la, b.labelling AS lb, a.cluster AS ca, b.cluster AS cb, count(*) AS m "
+    "FROM l a JOIN l b ON a.restaurantid = b.restaurantid AND a.labelling < b.labelling GROUP BY ALL), "
+    "n AS (SELECT la, lb, sum(m) AS n FROM c GROUP BY ALL), "
+    "ra AS (SELECT la, lb, ca, sum(m) AS r FROM c GROUP BY ALL), "
+    "rb AS (SELECT la, lb, cb, sum(m) AS r FROM c GROUP BY ALL) "
+)
+
+ADJUSTED_RAND_INDEX_SQL = _LABEL_PAIRS + (
+    ", t AS (SELECT la, lb, sum(m * (m - 1) / 2.0) AS t FROM c GROUP BY ALL), "
+    "a AS (SELECT la, lb, sum(r * (r - 1) / 2.0) AS a FROM ra GROUP BY ALL), "
+    "b AS (SELECT la, lb, sum(r * (r - 1) / 2.0) AS b FROM rb GROUP BY ALL), "
+    "e AS (SELECT la, lb, t, a, b, n, a * b / (n * (n - 1) / 2.0) AS e FROM t JOIN a USING (la, lb) "
+    "JOIN b USING (la, lb) JOIN n USING (la, lb)) "
+    "SELECT la AS labelling_a, lb AS labelling_b, CAST(n AS BIGINT) AS n, "
+    "CASE WHEN (a + b) / 2.0 - e = 0 THEN 1.0 ELSE (t - e) / ((a + b) / 2.0 - e) END AS ari FROM e"
+)
+
+NORMALIZED_MUTUAL_INFORMATION_SQL = _LABEL_PAIRS + (
+    ", mi AS (SELECT la, lb, sum(c.m / n.n * ln(c.m * n.n / (ra.r * rb.r))) AS mi FROM c JOIN n USING (la, lb) "
+    "JOIN ra USING (la, lb, ca) JOIN rb USING (la, lb, cb) GROUP BY ALL), "
+    "ha AS (SELECT la, lb, -sum(r / n * ln(r / n)) AS h, count(*) AS k FROM ra JOIN n USING (la, lb) GROUP BY ALL), "
+    "hb AS (SELECT la, lb, -sum(r / n * ln(r / n)) AS h, count(*) AS k FROM rb JOIN n USING (la, lb) GROUP BY ALL) "
+    "SELECT la AS labelling_a, lb AS labelling_b, CAST(n AS BIGINT) AS n, "
+    "CASE WHEN ha.k = 1 AND hb.k = 1 THEN 1.0 WHEN ha.k = 1 OR hb.k = 1 THEN 0.0 "
+    "ELSE mi / ((ha.h + hb.h) / 2) END AS nmi FROM n JOIN mi USING (la, lb) JOIN ha USING (la, lb) "
+    "JOIN hb USING (la, lb)"
+)
+
+STATEMENTS.update({
+    "band_summary": BAND_SUMMARY_SQL,
+    "portfolio_cards": PORTFOLIO_CARDS_SQL,
+    "value_distribution": VALUE_DISTRIBUTION_SQL,
+    "dimension_drilldown": DIMENSION_DRILLDOWN_SQL,
+    "facet_values": FACET_VALUES_SQL,
+    "revenue_profit_points": REVENUE_PROFIT_POINTS_SQL,
+    "cluster_sizes": CLUSTER_SIZES_SQL,
+    "action_summary": ACTION_SUMMARY_SQL,
+    "risk_counters": RISK_COUNTERS_SQL,
+    "saved_view_cards": SAVED_VIEW_CARDS_SQL,
+    "adjusted_rand_index": ADJUSTED_RAND_INDEX_SQL,
+    "normalized_mutual_information": NORMALIZED_MUTUAL_INFORMATION_SQL,
+})
