@@ -87,9 +87,9 @@ def ward_merge_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def density_labels(run: PortfolioRun) -> DataFrame:
     def build():
-        grid = run.pc_scores.select(KEY, "pc1", "pc2", "pc3")
-        pts = run.matrix.join(grid, KEY)
-        return run.store("density_labels", lambda: dbscan.dbscan(pts, ["pc1", "pc2", "pc3"]))
+        pcs = [f"pc{j + 1}" for j in range(run.pca.n_components)]
+        pts = run.matrix.join(run.pc_scores.select(KEY, *pcs), KEY)
+        return run.store("density_labels", lambda: dbscan.dbscan(pts, pcs[:3], bound_cols=pcs))
     return _cache(run, "density", build)
 
 
