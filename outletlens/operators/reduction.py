@@ -1,10 +1,10 @@
 """Principal components of the feature matrix.
 
-The sample covariance is one distributed aggregate over the centred rows
-(d(d+1)/2 sums of products, partially aggregated on every executor); only the
-d x d result reaches the driver, where it is decomposed. Scores are a
-projection of each row onto the components, computed on the executors with
-built-in array expressions.
+The sample covariance is a distributed sum of per-batch product matrices of
+the centred rows (NumPy on the executors, added by a map-side combined
+``groupBy``); only the d x d result reaches the driver, where it is decomposed. Scores are a
+projection of each row onto the components, one NumPy matrix product per
+Arrow batch on the executors.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from outletlens import presets
 
@@ -34,6 +36,35 @@ class PcaModel:
         return len(self.components)
 
 
+_PRODUCT_SCHEMA = T.StructType([
+    T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()), T.StructField("s", T.DoubleType()),
+])
+
+
+def centred_products(matrix: DataFrame, means: list[float], features_col: str = "features") -> pd.DataFrame:
+    """Sums over rows of (x_i - m_i)(x_j - m_j) for i <= j: d(d+1)/2 rows (i, j, s).
+
+    Every Arrow batch is reduced to its own d x d product matrix with NumPy on
+    the executor; the partial matrices are added by a ``groupBy`` that
+    combines them map-side, so only a few thousand numbers are shuffled and
+    returned, however many rows the matrix has.
+    """
+    mu = np.asarray(means, dtype=float)
+    d = len(mu)
+    iu, ju = np.triu_indices(d)
+
+    def kernel(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.vstack(pdf[features_col].to_numpy()).astype(float) - mu
+            g = x.T @ x
+            yield pd.DataFrame({"i": iu.astype("int32"), "j": ju.astype("int32"), "s": g[iu, ju]})
+
+    partial = matrix.select(features_col).mapInPandas(kernel, _PRODUCT_SCHEMA)
+    return partial.groupBy("i", "j").agg(F.sum("s").alias("s")).toPandas()
+
+
 def fit_pca(matrix: DataFrame, feature_names: list[str], k: int = presets.PCA_COMPONENTS,
             features_col: str = "features") -> PcaModel:
     """Fit components of ``matrix[features_col]`` (array<double> of length d)."""
@@ -45,21 +76,15 @@ def fit_pca(matrix: DataFrame, feature_names: list[str], k: int = presets.PCA_CO
     if m < 2:
         raise ValueError(f"need at least 2 components, have {m} (rows={n}, columns={d})")
     means = [first[f"m{i}"] for i in range(d)]
-    centred = [x[i] - F.lit(means[i]) for i in range(d)]
-    products = []
-    for i in range(d):
-        for j in range(i, d):
-            products.append(F.sum(centred[i] * centred[j]).alias(f"c{i}_{j}"))
-    sums = matrix.agg(*products).collect()[0]
+    sums = centred_products(matrix, means, features_col)
     cov = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            cov[i, j] = cov[j, i] = sums[f"c{i}_{j}"] / (n - 1)
-    values, vectors = np.linalg.eigh(cov)
+    for r in sums.itertuples(index=False):
+        cov[r.i, r.j] = cov[r.j, r.i] = r.s / (n - 1)
+    values, eigvecs = np.linalg.eigh(cov)
     order = np.argsort(-values, kind="stable")[:m]
     comps = []
     for idx in order:
-        v = vectors[:, idx].copy()
+        v = eigvecs[:, idx].copy()
         pivot = int(np.argmax(np.abs(v)))  # earliest feature on a tie
         if v[pivot] < 0:
             v = -v
@@ -68,23 +93,35 @@ def fit_pca(matrix: DataFrame, feature_names: list[str], k: int = presets.PCA_CO
                     tuple(float(values[i]) for i in order), float(np.trace(cov)), int(n))
 
 
-def score_columns(model: PcaModel, features_col: str = "features", k: int = presets.PCA_COMPONENTS
-                  ) -> list[Column]:
-    """pc1..pck: dot products of the centred row with each component; null beyond the fitted ones."""
-    centred = F.zip_with(F.col(features_col), F.array(*[F.lit(v) for v in model.means]), lambda a, b: a - b)
-    cols = []
-    for j in range(k):
-        if j < model.n_components:
-            weights = F.array(*[F.lit(w) for w in model.components[j]])
-            dot = F.aggregate(F.zip_with(centred, weights, lambda a, b: a * b), F.lit(0.0), lambda acc, t: acc + t)
-            cols.append(dot.alias(f"pc{j + 1}"))
-        else:
-            cols.append(F.lit(None).cast("double").alias(f"pc{j + 1}"))
-    return cols
-
-
-def pca_scores(matrix: DataFrame, model: PcaModel, k: int = presets.PCA_COMPONENTS) -> DataFrame:
-    return matrix.select(presets.KEY, *score_columns(model, k=k))
+def pca_scores(matrix: DataFrame, model: PcaModel, k: int = presets.PCA_COMPONENTS,
+               features_col: str = "features") -> DataFrame:
+    """(restaurantid, pc1..pck): each centred row projected onto the components; null beyond the fitted ones.
+
+    The projection is one matrix product per Arrow batch on the executors; it
+    needs no shuffle and keeps the input partitioning.
+    """
+    mu = np.asarray(model.means, dtype=float)
+    weights = np.asarray(model.components, dtype=float).T
+    fitted = model.n_components
+    names = [f"pc{j + 1}" for j in range(k)]
+    schema = T.StructType([T.StructField(presets.KEY, T.LongType()),
+                           *[T.StructField(n, T.DoubleType()) for n in names]])
+
+    def kernel(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            scores = (np.vstack(pdf[features_col].to_numpy()).astype(float) - mu) @ weights
+            out = pd.DataFrame({presets.KEY: pdf[presets.KEY].to_numpy()})
+            for j, n in enumerate(names):
+                out[n] = scores[:, j] if j < fitted else np.nan
+            yield out
+
+    projected = matrix.select(presets.KEY, features_col).mapInPandas(kernel, schema)
+    if fitted >= k:
+        return projected
+    return projected.select(presets.KEY, *[F.col(n) if j < fitted else F.lit(None).cast("double").alias(n)
+                                           for j, n in enumerate(names)])
 
 
 def variance_table(spark: SparkSession, model: PcaModel) -> DataFrame:
