@@ -25,7 +25,7 @@ from outletlens.sources import tables
 
 
 # Bump when a stage's definition changes, so older materialised stages are not reused.
-STAGE_FORMAT = 1
+STAGE_FORMAT = 2
 INPUT_TABLES = (tables.FIGURES, tables.COHORTS, tables.SAVED_VIEWS, tables.FEED_HEADERS)
 _RUNS: dict[tuple, "PortfolioRun"] = {}
 # Prefix of run folder names; a different prefix starts from scratch instead of reusing stages.
@@ -148,7 +148,9 @@ class PortfolioRun:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return cleaning.parse_lines(self.raw)
+        """Every feed line typed, written once: the cleaned table, the quarantine and the
+        monthly scores all read these typed columns instead of parsing the text again."""
+        return self.store("parsed_lines", lambda: cleaning.parse_lines(self.raw))
 
     @cached_property
     def cleaned(self) -> DataFrame:
