@@ -17,10 +17,12 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,16 +38,21 @@ DICTIONARY_BYTES = 64 << 10
 SAMPLE_DOCUMENTS = 1_000  # texts to train the dictionary on
 SAMPLE_BYTES = 4 << 20
 BLOCK_BYTES = 4 << 20
-CACHE_PIECES = 400_000
+CACHE_PIECES = 400_000  # about 80 MB
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+_PIECES = re.compile(f"( ?{_LETTERS})([.,]?)(?:(\n)({_LETTERS})([.,]?))?")
+_BLANK = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
+_ODD = f"^$|^{_BLANK}|{_BLANK}$"  # a word with white space next to its blank
 
 _encoders: dict[str, "Encoder"] = {}
 
 
 class Encoder:
-    """Encodes texts with a tokenizer file, each distinct word once.
+    """Encodes texts with a tokenizer file, each distinct piece once.
 
-    A byte-level tokenizer never merges across a blank between two other characters, so the ids of a text are those of its
-    words, each with its blank. Other tokenizers get whole texts.
+    A byte-level tokenizer never merges across a blank between two other characters, nor between a word and the comma, full
+    stop or line end after it. The ids of a text are thus those of its pieces in a row. Texts with other white space
+    around their blanks, and other kinds of tokenizer, get whole texts encoded.
     """
 
     def __init__(self, path: str):
@@ -55,7 +62,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         before = spec.get("pre_tokenizer") or {}
-        self.by_word = before.get("type") == "ByteLevel" and not before.get("add_prefix_space") \
+        self.by_piece = before.get("type") == "ByteLevel" and not before.get("add_prefix_space") \
             and before.get("use_regex", True) and not spec.get("normalizer")
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
@@ -67,38 +74,49 @@ class Encoder:
             _encoders[name] = cls(SparkFiles.get(name))
         return _encoders[name]
 
-    def _serialise(self, texts: list[str]) -> list[bytes]:
+    def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.dtype).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    @staticmethod
-    def _words(text: str) -> list[str]:
-        """Pieces that join to the text, cut before each blank that has other characters on both sides."""
-        pieces = text.split(" ")
-        for i in range(1, len(pieces)):
-            pieces[i] = " " + pieces[i]
-        out, glue = [], False
-        for piece in pieces:
-            if out and (glue or len(piece) == 1 or piece[1].isspace()):
-                out[-1] += piece
-            else:
-                out.append(piece)
-            glue = piece == "" or piece[-1].isspace()
-        return out
+    def _words(self, words: list[str]) -> pa.Array:
+        """The ids of distinct words, by their pieces."""
+        known, match = self.known, _PIECES.fullmatch
+        cut = {w: [p for p in m.groups() if p] for w in words if not w[1:].isalpha() and (m := match(w))}
+        new = {w for w in words if w not in known and w not in cut}
+        new = list(new.union(p for pieces in cut.values() for p in pieces if p not in known))
+        known.update(zip(new, self._whole(new), strict=True))
+        ids = pa.array([b"".join([known[p] for p in cut[w]]) if w in cut else known[w] for w in words], pa.large_binary())
+        if len(known) > CACHE_PIECES:  # the first pieces seen are the most frequent ones
+            for piece in new:
+                del known[piece]
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian integers."""
-        if not self.by_word:
-            return self._serialise(texts)
-        if len(self.known) > CACHE_PIECES:
-            self.known = {}
-        words = [self._words(text) for text in texts]
-        new = list({w for text in words for w in text} - self.known.keys())
-        self.known.update(zip(new, self._serialise(new), strict=True))
-        return [b"".join(map(self.known.__getitem__, text)) for text in words]
+        if not self.by_piece or not texts:
+            return self._whole(texts)
+        lists = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        words, bounds = lists.flatten().dictionary_encode(), lists.offsets.to_numpy()
+        codes = words.indices.to_numpy().astype(np.int64)
+        firsts = words.dictionary.take(pa.array(codes[bounds[:-1]]))
+        codes[bounds[:-1]] = len(words.dictionary) + np.arange(len(texts))  # no blank before a text's first word
+        odd = pc.match_substring_regex(pa.concat_arrays([words.dictionary, firsts]), _ODD).to_numpy(zero_copy_only=False)
+        encoded = self._words([" " + w for w in words.dictionary.to_pylist()] + firsts.to_pylist())
+        _, offsets, pool = encoded.buffers()
+        pool = np.frombuffer(pool or b"", self.dtype)
+        starts = np.frombuffer(offsets, np.int64)[:len(encoded) + 1] // self.dtype.itemsize
+        size = np.diff(starts)[codes]
+        ends = np.cumsum(size)
+        ids = pool[np.repeat(starts[codes] - (ends - size), size) + np.arange(ends[-1])]
+        ends = np.append(0, ends)[bounds]
+        out = [ids[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+        whole = np.flatnonzero(np.logical_or.reduceat(odd[codes], bounds[:-1]) & (np.diff(bounds) > 1)).tolist()
+        for i, data in zip(whole, self._whole([texts[i] for i in whole]), strict=True):
+            out[i] = data
+        return out
 
 
-def _text_runs(texts: list[str], size: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def _text_runs(texts: list[str], size: int = 8 << 20) -> Iterator[tuple[int, int]]:
     first = total = 0
     for i, text in enumerate(texts):
         if total and total + len(text) > size:
@@ -125,7 +143,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str) -> tuple[bytes, int]:
                     samples += encoder.encode([text or ""])
                     size += len(samples[-1])
         try:
-            data = zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
+            data = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=1024, d=8).as_bytes()
         except zstandard.ZstdError:
             data = b""
         yield pa.RecordBatch.from_arrays([pa.array([data], pa.binary()), pa.array([encoder.dtype.itemsize])],
