@@ -23,12 +23,12 @@ from outletlens.session import cut_lineage
 ERROR_RATE = 0.08
 MIN_CHARS = 20
 ITEM_BLOCK_BYTES = 8 << 20  # items searched in one pass; more items take more passes
-_FOLD = {ord(c): " " for c in "\t\n\x0b\x0c\r"} | {c: chr(c + 32) for c in range(ord("A"), ord("Z") + 1)}
+_FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz     ")
 
 
 def fold(text: str) -> str:
     """A-Z in lower case and white space as blanks; positions stay."""
-    return text.translate(_FOLD)
+    return text.encode().translate(_FOLD).decode()
 
 
 def best_match(masks: dict[str, int], length: int, text: str) -> tuple[int, int]:

@@ -6,7 +6,8 @@ adding or subtracting its vector, without the rest of the text. A vector has
 
 * a one, so that the sum counts paragraphs,
 * two 60-bit hashes, which decide whether two documents are equal,
-* 64 short lanes, of which a paragraph sets one. Lanes that differ between two fingerprints tell how many paragraphs do.
+* 64 lanes of 14 bits, of which a paragraph sets one. Lanes that differ between two fingerprints tell how many
+  paragraphs do. Four lanes share a number, each with a spare bit that takes the carry.
 
 Only DataFrame functions are used.
 """
@@ -18,38 +19,53 @@ from pyspark.sql import functions as F
 
 from outletlens.llm import tables
 
-WIDE = 1 << 60
-LANES, LANE = 64, 1 << 16
+WIDE = (1 << 60) - 1
+GROUPS, SLOTS, SLOT_BITS = 16, 4, 15
+LANES = GROUPS * SLOTS
+_SLOT = (1 << SLOT_BITS - 1) - 1
+_VALUES = sum(_SLOT << SLOT_BITS * i for i in range(SLOTS))
+_SPARE = sum(_SLOT + 1 << SLOT_BITS * i for i in range(SLOTS))
 DOCUMENTS_PER_RANGE = 2_000
 MAX_RANGES = 100_000
 
 
-def _add(total: Column, value: Column, power: int) -> Column:
-    return (total + value).bitwiseAND(F.lit(power - 1))
+def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the fingerprint of a text column: an array of the count, two wide sums, and the lanes by fours."""
+    hashes = f"{name}_hashes"
+    rows = rows.withColumn(hashes, F.transform(F.split(text, "\n"), lambda p: F.xxhash64(p)))
+    zero = F.lit(0).cast("long")
 
+    def wide(value) -> Column:
+        return F.aggregate(hashes, zero, lambda a, h: (a + value(h).bitwiseAND(WIDE)).bitwiseAND(WIDE))
 
-def fingerprint(text: Column) -> Column:
-    """The fingerprint of a text as an array: count, two wide sums, and the lanes."""
-    hashes = F.transform(F.split(text, "\n"), lambda p: F.xxhash64(p))
-    others = F.transform(F.split(text, "\n"), lambda p: F.xxhash64(p, F.lit(1)))
+    def lanes(group: int) -> Column:
+        def value(h: Column) -> Column:
+            slot = F.shiftrightunsigned(h, 58).bitwiseAND(SLOTS - 1)
+            return h.bitwiseAND(_SLOT) * F.when(slot == 0, 1).when(slot == 1, 1 << SLOT_BITS).when(
+                slot == 2, 1 << 2 * SLOT_BITS).otherwise(1 << 3 * SLOT_BITS)
 
-    def total(values: Column, power: int) -> Column:
-        return F.aggregate(values, F.lit(0).cast("long"), lambda a, v: _add(a, v.bitwiseAND(F.lit(power - 1)), power))
+        return F.aggregate(hashes, zero, lambda a, h: F.when(
+            F.shiftrightunsigned(h, 60) == group, (a + value(h)).bitwiseAND(_VALUES)).otherwise(a))
 
-    def lane(i: Column) -> Column:
-        own = F.filter(hashes, lambda h: F.shiftrightunsigned(h, 58) == i)
-        return total(own, LANE)
+    parts = [F.size(hashes).cast("long"), wide(lambda h: h), wide(lambda h: F.xxhash64(h)), *map(lanes, range(GROUPS))]
+    return rows.withColumn(name, F.array(*parts)).drop(hashes)
 
-    return F.concat(F.array(F.size(hashes).cast("long"), total(hashes, WIDE), total(others, WIDE)),
-                    F.transform(F.sequence(F.lit(0), F.lit(LANES - 1)), lane))
 
+def _pairs(one: Column, other: Column) -> Column:
+    return F.zip_with(one, other, lambda a, b: F.struct(a.alias("a"), b.alias("b")))
 
-def combine(one: Column, other: Column, sign: int = 1) -> Column:
-    """The fingerprint of two texts' paragraphs together, or (``sign`` -1) of one without the other's."""
-    def entry(pair: Column, i: Column) -> Column:
-        power = F.when(i == 0, F.lit(1 << 31)).when(i < 3, F.lit(WIDE)).otherwise(F.lit(LANE))
-        return F.pmod(pair["a"] + sign * pair["b"], power)
-    return F.transform(F.zip_with(one, other, lambda a, b: F.struct(a.alias("a"), b.alias("b"))), entry)
+
+def add(one: Column, other: Column) -> Column:
+    """The fingerprint of two texts' paragraphs together."""
+    return F.transform(_pairs(one, other), lambda x, i: (x["a"] + x["b"]).bitwiseAND(
+        F.when(i < 3, WIDE).otherwise(_VALUES)))
+
+
+def subtract(one: Column, other: Column) -> Column:
+    """The fingerprint of a text without the paragraphs of another, which it must hold."""
+    return F.transform(_pairs(one, other), lambda x, i: (
+        x["a"].bitwiseOR(F.when(i < 3, WIDE + 1).otherwise(_SPARE)) - x["b"])
+        .bitwiseAND(F.when(i < 3, WIDE).otherwise(_VALUES)))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -57,18 +73,18 @@ def likeness(one: Column, other: Column) -> Column:
 
     If d paragraphs differ, a lane stays equal with probability exp(-d / lanes).
     """
-    same = F.size(F.filter(F.zip_with(F.slice(one, 4, LANES), F.slice(other, 4, LANES), lambda a, b: a == b),
-                           lambda x: x))
-    differ = -LANES * F.log(same / LANES)
-    return F.when(one == other, 1.0).when(same == 0, 0.0).otherwise(
-        F.least(F.greatest(1 - F.greatest(differ, F.lit(1.0)) / (one[0] + other[0]), F.lit(0.0)), F.lit(0.999)))
+    differences = F.zip_with(F.slice(one, 4, GROUPS), F.slice(other, 4, GROUPS), lambda a, b: a.bitwiseXOR(b))
+    same = F.aggregate(differences, F.lit(0), lambda n, x: n + sum(
+        F.when(x.bitwiseAND(_SLOT << SLOT_BITS * i) == 0, 1).otherwise(0) for i in range(SLOTS)))
+    share = F.transform(F.array(same), lambda n: F.when(n == 0, 0.0).otherwise(F.least(F.greatest(
+        1 - F.greatest(-LANES * F.log(F.greatest(n, F.lit(1)) / LANES), F.lit(1.0)) / (one[0] + other[0]), F.lit(0.0)),
+        F.lit(0.999))))
+    return F.when(one == other, 1.0).otherwise(share[0])
 
 
 def to_text(value: Column) -> Column:
     """The fingerprint as fixed-width hexadecimal digits."""
-    def digits(x: Column, i: Column) -> Column:
-        return F.lpad(F.lower(F.hex(x)), F.when(i == 0, 8).when(i < 3, 15).otherwise(4), "0")
-    return F.array_join(F.transform(value, digits), "")
+    return F.array_join(F.transform(value, lambda x: F.lpad(F.lower(F.hex(x)), 15, "0")), "")
 
 
 def with_next_document(docs: DataFrame) -> DataFrame:
@@ -91,8 +107,8 @@ def with_next_document(docs: DataFrame) -> DataFrame:
     first = docs.join(F.broadcast(needed.withColumnRenamed("range", "own")),  # at most MAX_RANGES + 2 rows
                       (F.col("range") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("head"))) \
         .select("doc_id", "text", F.col("needed_by").alias("range"))
-    rows = docs.withColumn("borrowed", F.lit(False)).unionByName(first.withColumn("borrowed", F.lit(True))) \
-        .withColumn("fingerprint", fingerprint(F.col("text")))
+    rows = docs.withColumn("borrowed", F.lit(False)).unionByName(first.withColumn("borrowed", F.lit(True)))
+    rows = with_fingerprint(rows, "text", "fingerprint")
     down = Window.partitionBy("range").orderBy("borrowed", F.col("doc_id").desc_nulls_last(), F.xxhash64("text"))
     following = F.lead(F.struct("text", "fingerprint")).over(down)
     return rows.withColumn("following", following).where("not borrowed").select(
@@ -112,12 +128,12 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
                       F.substring("next_text", F.lit(1), half))
     rows = with_next_document(docs).withColumn("n_chars", F.char_length("text").cast("long")) \
         .withColumn("edited", edited)
-    rows = rows.withColumn("edited_fingerprint", fingerprint(F.col("edited")))
-    return rows.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        to_text(F.col("fingerprint")).alias("fingerprint"), to_text(F.col("edited_fingerprint")).alias("edited_fingerprint"),
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+    rows = with_fingerprint(rows, "edited", "edited_fingerprint")
+    rows = rows.withColumns({"near_edited": likeness(F.col("fingerprint"), F.col("edited_fingerprint")),
+                             "near_next": likeness(F.col("fingerprint"), F.col("next_fingerprint"))})
+    return rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                       *[to_text(F.col(c)).alias(c) for c in ("fingerprint", "edited_fingerprint")],
+                       "near_edited", "near_next")
 
 
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
