@@ -4,12 +4,12 @@
    hash functions over that set. Documents with equal sets collapse to one
    representative, so a text copied a million times costs as much as a single one.
 2. Minima are grouped in bands. Documents that agree on a band share a bucket. Each
-   bucket links its members to its smallest document only (a star), never all
+   bucket links its members to one central document only (a star), never all
    pairs. Candidate pairs whose signatures differ too much are dropped; the others are
    confirmed on the full sets.
 3. Links are merged to components by alternating large-star and small-star steps.
-4. A bucket whose members ended in different components can hide a link between
-   two members that are not its centre. Those pairs, and only those, are checked too.
+4. Documents around one centre that ended in different components can still hide a link between
+   two that are not the centre. Only those documents are compared with each other.
 
 With 40 bands of 5 minima, a pair at similarity 0.8 shares no band with probability 1e-7.
 """
@@ -27,7 +27,8 @@ from outletlens.llm import tables, words
 from outletlens.session import cut_lineage
 
 BANDS, ROWS = 40, 5
-SIGNATURE_MARGIN = 0.25  # seven standard deviations of the estimate from 200 minima at similarity 0.8
+BLOCK_DOCUMENTS = 512
+SIGNATURE_MARGIN = 0.2  # seven standard deviations of the estimate from 200 minima at similarity 0.8
 
 _rng = np.random.Generator(np.random.PCG64(7))
 _FACTORS = _rng.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -136,6 +137,55 @@ def confirm(pairs: DataFrame, signed: DataFrame, texts: DataFrame, shingle_words
     return cut_lineage(attach(near, texts, "text").mapInArrow(linked, "a long, b long"))
 
 
+def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For every two sets, whether they reach the similarity: a product of 0/1 matrices over the elements they share."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    elements, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, column = owner[counts[column] > 1], column[counts[column] > 1]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, len(elements), 8192):
+        a, b = np.searchsorted(column, [first, first + 8192])
+        if a < b:
+            held = np.zeros((len(sets), 8192), np.float32)
+            held[owner[a:b], column[a:b] - first] = 1
+            shared += held @ held.T
+    sizes = np.array([len(s) for s in sets])
+    return 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+
+
+def confirm_rest(members: DataFrame, found: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links between documents of different components that share a centre without being linked to it.
+
+    All documents that share a bucket share its centre. They are compared in blocks of bounded size, block
+    against block, and only who belongs together is returned, not each pair.
+    """
+
+    def compare(rows: pa.Table) -> pa.Table:
+        sets = shingle_sets(rows["text"].combine_chunks(), shingle_words)
+        linked, ids = similar_sets(sets, percent), rows["doc_id"].to_numpy()
+        parts = rows["component_id"].to_numpy()
+        linked |= parts[:, None] == parts
+        label = np.arange(len(ids))
+        while True:
+            least = np.where(linked, label, len(ids)).min(axis=1)
+            if (least == label).all():
+                break
+            label = least
+        new = parts[label] != parts
+        return pa.table({"a": ids[new], "b": ids[label[new]]}, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+
+    placed = members.select("centre", "doc_id").distinct().join(found, "doc_id", "left") \
+        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    mixed = placed.groupBy("centre").agg(F.count("*").alias("n"), F.countDistinct("component_id").alias("parts")) \
+        .where("n > 2 and parts > 1").select("centre", F.ceil(F.col("n") / BLOCK_DOCUMENTS).alias("blocks"))
+    own, other = F.pmod(F.xxhash64("doc_id"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    blocks = placed.join(mixed, "centre").select("centre", "doc_id", "component_id", own.alias("own"), other.alias("other")) \
+        .select("centre", "doc_id", "component_id", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi"))
+    return cut_lineage(blocks.join(texts, "doc_id").groupBy("centre", "lo", "hi").applyInArrow(compare, "a long, b long"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """doc_id and component_id (the smallest document reachable) of every linked document.
 
@@ -174,9 +224,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     chosen = signed.join(groups.withColumnRenamed("chosen", "doc_id"), [*digest, "doc_id"]) \
         .dropDuplicates([*digest, "doc_id"])
     buckets = cut_lineage(chosen.select("doc_id", F.posexplode("bands").alias("band", "key")))
-    stars = buckets.groupBy("band", "key").agg(F.min("doc_id").alias("centre"), F.count("*").alias("members")) \
-        .where("members > 1")
-    members = cut_lineage(buckets.join(stars, ["band", "key"]))
+    shared = buckets.groupBy("band", "key").agg(F.count("*").alias("members")).where("members > 1")
+    members = cut_lineage(buckets.join(shared, ["band", "key"]))
+    # Variants of a text are often less alike than each is to the original, which falls in the fullest buckets.
+    company = members.groupBy("doc_id").agg(F.sum("members").alias("company"))
+    centres = members.join(company, "doc_id").groupBy("band", "key") \
+        .agg(F.max_by("doc_id", F.struct("company", -F.col("doc_id"))).alias("centre"))
+    members = cut_lineage(members.join(centres, ["band", "key"]))
     alike = members.select("doc_id").distinct()
     full = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string"))
     texts = cut_lineage(full.join(alike, "doc_id", "left_semi"))
@@ -186,16 +240,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = confirm(first, signed_alike, texts, shingle_words, percent)
     found = components(links)
 
-    placed = members.where("members > 2").join(found, "doc_id", "left") \
-        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    split = placed.groupBy("band", "key").agg(F.min("component_id").alias("lo"), F.max("component_id").alias("hi")) \
-        .where("lo < hi").select("band", "key")
-    placed = cut_lineage(placed.join(split, ["band", "key"]).where("doc_id <> centre")
-                         .select("band", "key", "doc_id", "component_id"))
-    other = placed.select("band", "key", F.col("doc_id").alias("b"), F.col("component_id").alias("other_id"))
-    rest = placed.join(other, ["band", "key"]).where("doc_id < b and component_id <> other_id") \
-        .select(F.col("doc_id").alias("a"), "b").distinct()
-    more = confirm(rest, signed_alike, texts, shingle_words, percent)
+    more = confirm_rest(members, found, texts, shingle_words, percent)
     if not more.isEmpty():
         found = components(found.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b")).union(more))
 
