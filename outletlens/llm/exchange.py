@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KEYS_PER_SHARD = 4_000_000  # about 50 MB of slices for one task
+KEYS_PER_SHARD = 2_000_000  # about 25 MB of slices for one task
 BYTES_PER_KEY = 8  # of text, for an upper estimate of the number of keys
 
 

@@ -33,7 +33,7 @@ from outletlens.session import cut_lineage
 WEIGHTS = np.array([0.0, 0.02, 0.1, 0.25, 0.5, 0.75, 0.95])  # choices for a
 CONTEXT_COUNTS = np.array([2, 3, 5, 17, 257, 65_537])  # lower ends of the ranges of c(h), after 1
 RANGES = len(CONTEXT_COUNTS) + 1
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 10 << 20
 
 END = np.array([0xA5A5A5A5A5A5A5A4], np.uint64)  # the end of a text, a word of its own
 START = np.array([0x5C5C5C5C5C5C5C5C], np.uint64)
