@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 from outletlens import presets
 
-# A category with more levels than this is not a one-hot candidate.
-MAX_LEVELS = 10_000
-
-
 @dataclass(frozen=True)
 class FeatureState:
     """What ``build_feature_matrix`` learned: logged columns, moments and category levels."""
@@ -75,10 +71,7 @@ def fit_feature_state(rows: DataFrame) -> FeatureState:
     devs = {m: moment_row[f"s{i}"] for i, m in enumerate(measures)}
     levels = {}
     for c in presets.CATEGORIES:
-        distinct = rows.select(c).distinct()
-        if distinct.count() > MAX_LEVELS:
-            raise ValueError(f"{c} has more than {MAX_LEVELS} levels")
-        values = [r[c] for r in distinct.collect()]
+        values = [r[c] for r in rows.select(c).distinct().collect()]
         levels[c] = tuple([None] * (None in values) + sorted(v for v in values if v is not None))
     return FeatureState(measures, logged, means, devs, levels)
 

@@ -294,7 +294,8 @@ def adjusted_rand(cont: DataFrame) -> DataFrame:
     cols = cont.groupBy(*pair, "cluster_b").agg(F.sum("m").alias("c")).groupBy(*pair) \
         .agg(F.sum(_comb2(F.col("c").cast("double"))).alias("rb"))
     j = cells.join(rows, pair).join(cols, pair)
-    expected = F.col("ra") * F.col("rb") / _comb2(F.col("n").cast("double"))
+    # One shared outlet makes no pair; the labellings then agree trivially.
+    expected = F.coalesce(F.try_divide(F.col("ra") * F.col("rb"), _comb2(F.col("n").cast("double"))), F.lit(0.0))
     denom = (F.col("ra") + F.col("rb")) / F.lit(2.0) - expected
     ari = F.when(denom == 0, F.lit(1.0)).otherwise((F.col("t") - expected) / denom)
     return j.select(*pair, F.col("n").cast("long"), ari.alias("ari"))
@@ -307,7 +308,7 @@ def normalized_mutual_info(cont: DataFrame) -> DataFrame:
     rb = cont.groupBy(*pair, "cluster_b").agg(F.sum("m").alias("mb"))
     cells = cont.join(n, pair).join(ra, [*pair, "cluster_a"]).join(rb, [*pair, "cluster_b"])
     p = F.col("m") / F.col("n")
-    mi = cells.groupBy(*pair).agg(F.sum(p * F.log(F.col("m") * F.col("n") / (F.col("ma") * F.col("mb"))))
+    mi = cells.groupBy(*pair).agg(F.sum(p * F.log(p * F.col("n") / F.col("ma") * F.col("n") / F.col("mb")))
                                   .alias("mi"))
     ha = ra.join(n, pair).groupBy(*pair).agg(
         (-F.sum((F.col("ma") / F.col("n")) * F.log(F.col("ma") / F.col("n")))).alias("ha"),

@@ -19,7 +19,6 @@ from outletlens.functions.stats import dominant
 VIEW_FACETS = ["subregion", "cuisinetype", "segment", "gpi_band"]
 # Views are compiled into one projection; more than this many are processed in chunks.
 VIEWS_PER_PASS = 500
-MAX_VIEWS = 100_000
 
 
 def view_predicate(search_text: str | None, facets: dict[str, str | None]) -> Column:
@@ -39,9 +38,6 @@ def view_predicate(search_text: str | None, facets: dict[str, str | None]) -> Co
 
 def saved_view_matches(views: DataFrame, final: DataFrame) -> DataFrame:
     """One row per (view_id, restaurantid) that the view selects."""
-    n_views = views.count()
-    if n_views > MAX_VIEWS:
-        raise ValueError(f"{n_views} saved views exceed the supported {MAX_VIEWS}")
     rows = views.select("view_id", "search_text", *VIEW_FACETS).orderBy("view_id").collect()
     spark = final.sparkSession
     parts = []

@@ -95,7 +95,11 @@ def density_labels(run: PortfolioRun) -> DataFrame:
 
 def dbscan_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density clusters on the full matrix (eps 3.2, 10 points); written as a labelling."""
-    return density_labels(PortfolioRun.for_data(spark, data_dir))
+    run = PortfolioRun.for_data(spark, data_dir)
+    labels = density_labels(run)
+    run.store("density_labelling", lambda: labels.select(
+        KEY, F.lit("density").alias("labelling"), "cluster", F.current_timestamp().alias("fitted_at")))
+    return labels
 
 
 def dbscan_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ def score_growth_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def approximate_growth_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index with sketch percentiles, for tables too large for exact ones."""
     run = _run(spark, data_dir)
-    bounds = scoring.portfolio_bounds(run.featured, approximate=True, relative_error=1e-3)
+    bounds = scoring.portfolio_bounds(run.featured, approximate=True, relative_error=1e-4)
     scored = scoring.dense_score_rank(scoring.growth_index(run.featured, bounds))
     return scored.select(presets.KEY, "gpi_score", "gpi_band", "gpi_rank")
 

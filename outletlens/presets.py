@@ -143,27 +143,27 @@ ARCHETYPE_DESCRIPTIONS = {
     ARCH_MIXED: "No dominant pattern; outlets in transition between profiles.",
 }
 
-# Display labels of the profile metrics (our own wording).
+# What each profiled metric measures, for readers of a cluster profile.
 METRIC_LABELS = {
-    "scale_score": "Scale score",
-    "cost_discipline_score": "Cost discipline",
-    "aggregator_dependence": "Aggregator dependence",
-    "expansion_headroom": "Expansion headroom",
-    "revenue_quality_score": "Revenue quality",
-    "total_revenue": "Total revenue",
-    "total_net_profit": "Total net profit",
-    "delivery_revenue_mix": "Delivery revenue mix",
-    "instore_reliance": "In-store reliance",
-    "growthfactor": "Growth factor",
-    "monthlyorders": "Monthly orders",
-    "aov": "Average order value",
-    "cogsrate": "COGS rate",
-    "opexrate": "Opex rate",
-    "deliveryradiuskm": "Delivery radius (km)",
-    "deliverycostperorder": "Delivery cost per order",
-    "sd_share": "Self-delivery share",
-    "ue_share": "Uber Eats share",
-    "dd_share": "DoorDash share",
+    "scale_score": "Order volume weighted by growth",
+    "cost_discipline_score": "Revenue left after goods and running costs",
+    "aggregator_dependence": "Part of orders through outside platforms",
+    "expansion_headroom": "Kilometres of delivery radius per order",
+    "revenue_quality_score": "Basket size times profit, standardised",
+    "total_revenue": "Monthly revenue, all channels",
+    "total_net_profit": "Monthly net profit, all channels",
+    "delivery_revenue_mix": "Part of revenue from deliveries",
+    "instore_reliance": "Part of orders on the premises",
+    "growthfactor": "Expected growth multiple",
+    "monthlyorders": "Orders in a month",
+    "aov": "Spend per order",
+    "cogsrate": "Goods cost as part of revenue",
+    "opexrate": "Running cost as part of revenue",
+    "deliveryradiuskm": "How far the outlet delivers, in km",
+    "deliverycostperorder": "Cost to deliver one order",
+    "sd_share": "Part of orders by own couriers",
+    "ue_share": "Part of orders through the first platform",
+    "dd_share": "Part of orders through the second platform",
 }
 
 # Principal component themes, in tie-break order, with their name keywords.

@@ -70,7 +70,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/{WORKSPACE_SUBDIR}/cut/{uuid.uuid4().hex}"
-    return write_table(df, path)
+    table = write_table(df, path)
+    # Nothing outside this application knows the folder, so it goes when the application ends.
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
+    return table
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -81,10 +85,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
-def local_path_exists(path: str) -> bool:
-    return os.path.exists(path)
-
-
 _SHIPPED: set[str] = set()
 _DIGEST: list[str] = []
 
