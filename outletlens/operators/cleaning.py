@@ -16,6 +16,7 @@ from outletlens import presets
 from outletlens.functions import parsing
 
 LINE_ORDER = ["as_of", "loaded_at", "batch_id", "line_no"]
+LINE_SPREAD = 16
 CLEANED_COLUMNS = [presets.KEY, *presets.TEXT_COLUMNS, *presets.MEASURES, "as_of", "source_id"]
 
 
@@ -39,16 +40,6 @@ def standardize_headers(headers: DataFrame) -> DataFrame:
     ).withColumn("matches", F.coalesce(F.col("standard_name") == F.col("expected_name"), F.lit(False)))
 
 
-def header_mapping(headers: DataFrame) -> DataFrame:
-    """Per feed and position, the standard column its header maps to (the positional one).
-
-    The cleaned columns are always taken by position; the mapping records which
-    feeds' headers agree, so a mislabelled column is reported, not trusted.
-    """
-    return standardize_headers(headers).select("source_id", "position", "standard_name",
-                                                "expected_name", "matches", "collides")
-
-
 # -- parsing ---------------------------------------------------------------
 
 def parse_lines(raw: DataFrame) -> DataFrame:
@@ -167,14 +158,18 @@ def late_feed_lines(raw: DataFrame) -> DataFrame:
     Per outlet the months are summarised first (earliest arrival per month, at
     most one row per outlet-month), packed into one small sorted array per
     outlet, and joined back to the lines. The per-line test is then an array
-    expression, so no outlet's lines are ever paired with each other.
+    expression, so no outlet's lines are ever paired with each other. An outlet
+    may hold a tenth of all lines, so its lines are spread over ``LINE_SPREAD``
+    tasks, each with a copy of the array.
     """
     lines = raw.select(presets.KEY, "as_of", "loaded_at", "batch_id", "line_no")
     months = lines.groupBy(presets.KEY, "as_of").agg(F.min("loaded_at").alias("first_loaded"))
     packed = months.groupBy(presets.KEY).agg(
         F.sort_array(F.collect_list(F.struct("as_of", "first_loaded"))).alias("months")
     )
-    joined = lines.join(packed, on=presets.KEY, how="inner")
+    spread = F.pmod(F.xxhash64("batch_id", "line_no"), F.lit(LINE_SPREAD)).cast("int")
+    copies = packed.withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(LINE_SPREAD - 1))))
+    joined = lines.withColumn("spread", spread).join(copies, on=[presets.KEY, "spread"], how="inner")
     later = F.filter("months", lambda m: m["as_of"] > F.col("as_of"))
     earlier_arrived = F.filter(later, lambda m: m["first_loaded"] < F.col("loaded_at"))
     flagged = joined.select(

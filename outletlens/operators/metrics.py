@@ -7,12 +7,12 @@ label for the row). Every labelling is scored in the same passes.
 * Dispersion metrics (Calinski-Harabasz, Davies-Bouldin, inertia) need only
   per-cluster counts, centroids and distance sums: two partially aggregated
   passes, with the small centroid table broadcast in between.
-* Silhouette needs every pairwise distance. Rows are hashed into blocks of
-  bounded size; each block of scored rows meets each block of reference rows
-  once (an equi-join on the block number), and a vectorised NumPy kernel turns
-  a block pair into per-row, per-cluster distance sums. Distances between two
-  blocks are computed once and shared by all labellings. A task holds one
-  block pair at a time, so memory does not grow with the table.
+* The exact silhouette needs every pairwise distance. Rows are hashed into
+  large blocks, every two blocks meet in one group, and a NumPy kernel turns
+  them into per-row, per-cluster distance sums, shared by all labellings. A
+  task holds two blocks at a time, so memory does not grow with the table.
+* The estimated silhouette scores a sample of fixed size against all rows, in
+  one pass over the table without a shuffle of its rows.
 * ARI and NMI need only the contingency table of two labellings.
 """
 
@@ -30,9 +30,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from outletlens import presets
+from outletlens.operators import blocks
 
 KEY = presets.KEY
-DEFAULT_BLOCK_ROWS = 2048
+DEFAULT_BLOCK_ROWS = 50_000
 # Rows scored by the sampled silhouette: enough for an absolute error of 0.02
 # with probability 0.99 (Hoeffding bound on values in [-1, 1]).
 SILHOUETTE_SAMPLE_ROWS = 26_500
@@ -122,100 +123,106 @@ _SUMS_SCHEMA = T.StructType([
     T.StructField("own", T.IntegerType()), T.StructField("cluster", T.IntegerType()),
     T.StructField("dist_sum", T.DoubleType()), T.StructField("cnt", T.LongType()),
 ])
+_MISSING = -(2 ** 31)
 
 
-def _pack(points: DataFrame, n_blocks: int, block_col: str) -> DataFrame:
-    block = F.pmod(F.xxhash64(F.col(KEY)), F.lit(n_blocks)).cast("int")
-    return points.withColumn(block_col, block).groupBy(block_col).agg(
-        F.collect_list(F.col(KEY)).alias("ids"),
-        F.collect_list(F.col("features")).alias("feats"),
-        F.collect_list(F.col("labels")).alias("labs"),
-    )
-
-
-def _block_pair_kernel(n_labellings: int):
-    """Turn block pairs (sorted by scored block) into per-row, per-cluster distance sums.
-
-    Sums for one scored block are accumulated across its reference blocks and
-    emitted when the next scored block starts, so each row leaves the task
-    once per (labelling, cluster).
-    """
-
-    def emit(state):
-        ids, labs = state["ids"], state["labs"]
-        for (j, cl), (s, c) in state["sums"].items():
-            own = labs[:, j]
+def _with_plain_labels(points: DataFrame) -> DataFrame:
+    """Points whose missing labels are a number, so that they arrive in Python as plain arrays."""
+    return points.select(KEY, "features",
+                         F.transform("labels", lambda c: F.coalesce(c, F.lit(_MISSING))).alias("labels"))
+
+
+class _ClusterSums:
+    """Sums of distances from each of ``n`` rows to the members of every cluster of every labelling."""
+
+    def __init__(self, n: int):
+        self.n = n
+        self.sums: dict[tuple[int, int], np.ndarray] = {}
+        self.counts: dict[tuple[int, int], int] = {}
+
+    def add(self, dist: np.ndarray, labels: np.ndarray) -> None:
+        """Add distances (rows x members), given the members' labels (members x labellings)."""
+        for j in range(labels.shape[1]):
+            clusters, code = np.unique(labels[:, j], return_inverse=True)
+            member = np.zeros((len(code), len(clusters)))
+            member[np.arange(len(code)), code] = 1.0
+            sums, counts = dist @ member, member.sum(0)
+            for c, cluster in enumerate(clusters):
+                if cluster != _MISSING:
+                    key = (j, int(cluster))
+                    self.sums[key] = self.sums.get(key, 0.0) + sums[:, c]
+                    self.counts[key] = self.counts.get(key, 0) + int(counts[c])
+
+    def frames(self, ids: np.ndarray, labels: np.ndarray):
+        for (j, cluster), sums in self.sums.items():
+            own = labels[:, j]
             keep = own != _MISSING
-            if keep.any():
-                yield pd.DataFrame({
-                    KEY: ids[keep], "j": np.int32(j), "own": own[keep].astype(np.int32),
-                    "cluster": np.int32(cl), "dist_sum": s[keep], "cnt": c[keep].astype(np.int64),
-                })
+            yield pd.DataFrame({KEY: ids[keep], "j": j, "own": own[keep], "cluster": cluster,
+                                "dist_sum": sums[keep], "cnt": self.counts[j, cluster]})
+
+
+def silhouette_sums(points: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Per row and labelling: own cluster, then distance sum and count to each cluster's rows, over all pairs."""
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil(math.sqrt(2 * cores)), math.ceil(points.count() / block_rows))
+
+    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+        one, two = blocks.sides(pdf, n_blocks)
+        out = [pd.DataFrame({f.name: [] for f in _SUMS_SCHEMA})]
+        for rows, others in ((one, two),) if one is two else ((one, two), (two, one)):
+            if len(rows) == 0 or len(others) == 0:
+                continue
+            x, labels, ids = blocks.matrix(rows["features"]), np.vstack(rows["labels"]), rows[KEY].to_numpy()
+            y, theirs, other_ids = blocks.matrix(others["features"]), np.vstack(others["labels"]), others[KEY].to_numpy()
+            for i in range(0, len(x), blocks.STEP):
+                part = slice(i, i + blocks.STEP)
+                sums = _ClusterSums(len(x[part]))
+                for k in range(0, len(y), blocks.STEP):
+                    other = slice(k, k + blocks.STEP)
+                    dist = np.sqrt(blocks.squared_distances(x[part], y[other]))
+                    dist[ids[part, None] == other_ids[None, other]] = 0.0
+                    sums.add(dist, theirs[other])
+                out.extend(sums.frames(ids[part], labels[part]))
+        return pd.concat(out, ignore_index=True)
+
+    return blocks.meet_all(_with_plain_labels(points), n_blocks).groupBy("pair").applyInPandas(kernel, _SUMS_SCHEMA)
+
+
+def sampled_silhouette_sums(points: DataFrame, rows_per_labelling: dict[int, int], sample_rows: int,
+                            seed: int) -> DataFrame:
+    """As ``silhouette_sums``, for a sample of the rows of each labelling, compared with every row.
+
+    The key's hash decides: a labelling of n rows keeps those in the lowest (sample_rows + 6 sqrt(sample_rows)) / n
+    of the hash range, which is at least ``sample_rows`` rows but for one case in a billion, and all of them if it
+    has fewer. The sample has a fixed size, so every task gets it whole and the table streams past it.
+    """
+    spark = points.sparkSession
+    wanted = sample_rows + 6 * math.sqrt(sample_rows)
+    place = F.xxhash64(F.col(KEY), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+    n_labellings = max(rows_per_labelling, default=-1) + 1
+    chosen = F.array(*[F.when(place < F.lit(wanted / max(1, rows_per_labelling.get(j, 0))), F.col("labels")[j])
+                       for j in range(n_labellings)])
+    plain = _with_plain_labels(points)
+    sample = _with_plain_labels(points.withColumn("labels", chosen)) \
+        .where(F.exists("labels", lambda c: c != _MISSING)).toPandas()
+    if sample.empty:
+        return spark.createDataFrame([], _SUMS_SCHEMA)
+    shared = spark.sparkContext.broadcast(
+        (sample[KEY].to_numpy(), blocks.matrix(sample["features"]), np.vstack(sample["labels"])))
 
     def kernel(batches):
-        state = {"block": None, "ids": None, "feats": None, "labs": None, "sums": {}}
+        ids, x, labels = shared.value
+        sums = _ClusterSums(len(ids))
         for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                if state["block"] is not None and row.lblock != state["block"]:
-                    yield from emit(state)
-                    state["sums"] = {}
-                    state["ids"] = None
-                state["block"] = row.lblock
-                if state["ids"] is None:
-                    state["ids"] = np.asarray(row.l_ids, dtype=np.int64)
-                    state["feats"] = np.vstack(row.l_feats).astype(float)
-                    state["labs"] = _labels_matrix(row.l_labs, n_labellings)
-                lf = state["feats"]
-                rf = np.vstack(row.r_feats).astype(float)
-                rids = np.asarray(row.r_ids, dtype=np.int64)
-                rlabs = _labels_matrix(row.r_labs, n_labellings)
-                d2 = (lf * lf).sum(1)[:, None] + (rf * rf).sum(1)[None, :] - 2.0 * (lf @ rf.T)
-                dist = np.sqrt(np.maximum(d2, 0.0))
-                dist[state["ids"][:, None] == rids[None, :]] = 0.0
-                for j in range(n_labellings):
-                    col = rlabs[:, j]
-                    for cl in np.unique(col[col != _MISSING]):
-                        mask = col == cl
-                        s = dist[:, mask].sum(1)
-                        c = np.full(len(lf), int(mask.sum()), dtype=np.int64)
-                        key = (j, int(cl))
-                        old = state["sums"].get(key)
-                        state["sums"][key] = (s, c) if old is None else (old[0] + s, old[1] + c)
-        if state["block"] is not None:
-            yield from emit(state)
-
-    return kernel
+            for i in range(0, len(pdf), blocks.STEP // 4):
+                part = pdf.iloc[i:i + blocks.STEP // 4]
+                dist = np.sqrt(blocks.squared_distances(x, blocks.matrix(part["features"])))
+                dist[ids[:, None] == part[KEY].to_numpy()[None, :]] = 0.0
+                sums.add(dist, np.vstack(part["labels"]))
+        yield from sums.frames(ids, labels)
 
-
-_MISSING = -(2 ** 31)
-
-
-def _labels_matrix(labs, n_labellings: int) -> np.ndarray:
-    out = np.full((len(labs), n_labellings), _MISSING, dtype=np.int64)
-    for i, row in enumerate(labs):
-        for j, v in enumerate(row):
-            if v is not None and not (isinstance(v, float) and math.isnan(v)):
-                out[i, j] = int(v)
-    return out
-
-
-def silhouette_sums(scored: DataFrame, reference: DataFrame, n_labellings: int,
-                    block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Per scored row and labelling: own cluster, then distance sum and count to each cluster's rows."""
-    spark = scored.sparkSession
-    n_left = scored.count()
-    n_right = reference.count()
-    b_left = max(1, math.ceil(n_left / block_rows))
-    b_right = max(1, math.ceil(n_right / block_rows))
-    left = _pack(scored, b_left, "lblock").select(
-        "lblock", F.col("ids").alias("l_ids"), F.col("feats").alias("l_feats"), F.col("labs").alias("l_labs"))
-    right = _pack(reference, b_right, "rblock").select(
-        F.explode(F.sequence(F.lit(0), F.lit(b_left - 1))).alias("lblock"),
-        F.col("ids").alias("r_ids"), F.col("feats").alias("r_feats"), F.col("labs").alias("r_labs"))
-    pairs = left.join(right, on="lblock", how="inner") \
-        .repartition(max(1, min(b_left, spark.sparkContext.defaultParallelism * 4)), "lblock") \
-        .sortWithinPartitions("lblock")
-    return pairs.mapInPandas(_block_pair_kernel(n_labellings), _SUMS_SCHEMA)
+    # Each task returns one row per sampled row and cluster, so there are no more tasks than keep all cores busy.
+    return plain.coalesce(4 * spark.sparkContext.defaultParallelism).mapInPandas(kernel, _SUMS_SCHEMA)
 
 
 def silhouette_values(sums: DataFrame) -> DataFrame:
@@ -237,25 +244,19 @@ def silhouette_summary(points: DataFrame, names: Sequence[str], sample_rows: int
                        seed: int = 42, block_rows: int = DEFAULT_BLOCK_ROWS) -> pd.DataFrame:
     """Per labelling: rows, clusters, rows scored and mean silhouette (exact when every row is scored).
 
-    With ``sample_rows`` set and more rows than that in a labelling, a uniform
-    sample of rows chosen by key hash is scored against every row.
+    With ``sample_rows`` set, each labelling is estimated from at least that many of its rows, or all of them if it
+    has fewer; each is scored against every row.
     """
-    spark = points.sparkSession
     names = list(names)
     counts = _exploded(points).groupBy("j").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("cluster").alias("clusters")).toPandas()
-    scored = points
-    n_points = points.count()
-    if sample_rows is not None and n_points > sample_rows:
-        scored = points.orderBy(F.xxhash64(F.col(KEY), F.lit(seed)), F.col(KEY)).limit(sample_rows)
-    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
-    try:
-        values = silhouette_values(silhouette_sums(scored, points, len(names), block_rows))
-        means = values.groupBy("j").agg(F.avg("s").alias("silhouette"), F.count(F.lit(1)).alias("scored")) \
-            .toPandas()
-    finally:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    if sample_rows is None:
+        sums = silhouette_sums(points, block_rows)
+    else:
+        sums = sampled_silhouette_sums(points, dict(zip(counts["j"].tolist(), counts["rows"].tolist())), sample_rows,
+                                       seed)
+    means = silhouette_values(sums).groupBy("j").agg(F.avg("s").alias("silhouette"),
+                                                     F.count(F.lit(1)).alias("scored")).toPandas()
     out = []
     for j, name in enumerate(names):
         c = counts[counts["j"] == j]

@@ -27,8 +27,9 @@ def _cache(run: PortfolioRun, name: str, build):
     return store[name]
 
 
-def _silhouettes(points_matrix: DataFrame, labels_long: DataFrame, names: list[str]) -> pd.DataFrame:
-    return metrics.silhouette_summary(metrics.make_points(points_matrix, labels_long, names), names)
+def _estimated_silhouettes(points_matrix: DataFrame, labels_long: DataFrame, names: list[str]) -> pd.DataFrame:
+    return metrics.silhouette_summary(metrics.make_points(points_matrix, labels_long, names), names,
+                                      sample_rows=metrics.SILHOUETTE_SAMPLE_ROWS)
 
 
 # -- k-means sweep on the principal components --------------------------------------------
@@ -39,7 +40,7 @@ def sweep(run: PortfolioRun) -> dict:
         runs = [kmeans.KMeansRun(f"kmeans_k{k}", k, 42) for k in presets.K_RANGE]
         fit = kmeans.fit_runs(run.pc_matrix, runs)
         labels = run.store("sweep_labels", lambda: kmeans.assign_labels(run.pc_matrix, fit.centers))
-        sil = _silhouettes(run.pc_matrix, labels, [r.name for r in runs])
+        sil = _estimated_silhouettes(run.pc_matrix, labels, [r.name for r in runs])
         table = []
         for r in runs:
             s = sil[sil["labelling"] == r.name]["silhouette"].iloc[0]
@@ -89,7 +90,7 @@ def density_labels(run: PortfolioRun) -> DataFrame:
     def build():
         pcs = [f"pc{j + 1}" for j in range(run.pca.n_components)]
         pts = run.matrix.join(run.pc_scores.select(KEY, *pcs), KEY)
-        return run.store("density_labels", lambda: dbscan.dbscan(pts, pcs[:3], bound_cols=pcs))
+        return run.store("density_labels", lambda: dbscan.dbscan(pts, pcs[:3]))
     return _cache(run, "density", build)
 
 
@@ -111,7 +112,8 @@ def dbscan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     sil = None
     n_clustered = labels.count() - counts["noise"]
     if counts["clusters"] >= 2 and n_clustered > counts["clusters"]:
-        sil = _silhouettes(run.matrix, clustered, ["density"])["silhouette"].iloc[0]
+        points = metrics.make_points(run.matrix, clustered, ["density"])
+        sil = metrics.silhouette_summary(points, ["density"])["silhouette"].iloc[0]
         sil = None if pd.isna(sil) else float(sil)
     return spark.createDataFrame([(int(counts["clusters"]), int(counts["noise"]), sil)],
                                  "clusters bigint, noise bigint, silhouette double")
@@ -187,7 +189,7 @@ def cluster_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
     km = s["labels"].where(F.col("labelling") == km_name)
     labels = km.unionByName(wl).unionByName(dl)
     labels = run.store("fresh_labels", lambda: labels)
-    sil = _silhouettes(run.pc_matrix, labels, [km_name, "ward"])
+    sil = _estimated_silhouettes(run.pc_matrix, labels, [km_name, "ward"])
     km_s, wd_s = (sil[sil["labelling"] == n]["silhouette"].iloc[0] for n in [km_name, "ward"])
     agglomerative = not pd.isna(wd_s) and (pd.isna(km_s) or wd_s > km_s)
     selected = "ward" if agglomerative else km_name
@@ -203,10 +205,10 @@ def k_comparison_table(run: PortfolioRun) -> pd.DataFrame:
     def build():
         runs = [kmeans.KMeansRun(f"k{k}", k, 42) for k in presets.K_RANGE]
         fit = kmeans.fit_runs(run.matrix, runs)
-        labels = kmeans.assign_labels(run.matrix, fit.centers)
+        labels = run.store("k_comparison_labels", lambda: kmeans.assign_labels(run.matrix, fit.centers))
         names = [r.name for r in runs]
         pts = metrics.make_points(run.matrix, labels, names)
-        sil = metrics.silhouette_summary(pts, names)
+        sil = metrics.silhouette_summary(pts, names, sample_rows=metrics.SILHOUETTE_SAMPLE_ROWS)
         disp = metrics.dispersion_metrics(metrics.cluster_stats(pts), len(names))
         rows = []
         for r, d in zip(runs, disp):
@@ -242,7 +244,7 @@ def evaluate_cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     run = PortfolioRun.for_data(spark, data_dir)
     selected = select_stored(run)["selected_labelling"]
     pts = metrics.make_points(run.matrix, run.all_labels, [selected])
-    sil = metrics.silhouette_summary(pts, [selected])["silhouette"].iloc[0]
+    sil = metrics.silhouette_summary(pts, [selected], sample_rows=metrics.SILHOUETTE_SAMPLE_ROWS)["silhouette"].iloc[0]
     d = metrics.dispersion_metrics(metrics.cluster_stats(pts), 1)[0]
     rows = [(selected, int(d["clusters"]), None if pd.isna(sil) else float(sil), d["calinski_harabasz"],
              d["davies_bouldin"], d["inertia"])]
@@ -255,10 +257,8 @@ def evaluate_cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stability_k(run: PortfolioRun) -> int:
-    selected = select_stored(run)["selected_labelling"]
-    k = run.all_labels.where((F.col("labelling") == selected) & (F.col("cluster") != -1)) \
-        .select("cluster").distinct().count()
-    return max(2, k)
+    """As many clusters as the stored k-means labelling has."""
+    return max(2, run.labels(presets.KMEANS_LABELLING).select("cluster").distinct().count())
 
 
 def stability_runs(run: PortfolioRun) -> pd.DataFrame:

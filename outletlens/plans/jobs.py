@@ -7,6 +7,8 @@ pipeline defines as writing a table write it under a fresh run folder inside
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,10 @@ from outletlens import presets, session
 from outletlens.operators import (
     cleaning, features, metrics, monthly, portfolio, profiles, reduction, scoring, views,
 )
+from outletlens.plans import stages
 from outletlens.plans.stages import PortfolioRun
+from outletlens.sources import tables
+from outletlens.streaming import feed
 
 
 def _run(spark: SparkSession, data_dir: str, labelling: str = presets.DEFAULT_LABELLING) -> PortfolioRun:
@@ -342,17 +347,16 @@ def centroid_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- streaming -----------------------------------------------------------------------------
 
-def stream_outlet_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the feed stream over every arrived file and return the current table it maintains."""
-    from outletlens.sources.tables import FIGURES, table_path
-    from outletlens.streaming import feed
+def stream_outlet_feed(spark: SparkSession, data_dir: str, stream_name: str = "outlet_feed") -> DataFrame:
+    """Read the feed files that arrived since the last call, and return the current table they are merged into.
 
-    run = _run(spark, data_dir)
-    table_dir = run.stage_path("stream_current")
-    query = feed.start_feed_stream(spark, table_path(data_dir, FIGURES), table_dir,
-                                   run.stage_path("stream_checkpoint"))
-    query.awaitTermination()
-    return feed.current_table(spark, table_dir)
+    The table and the stream's checkpoint belong to the feed's path and the stream's name.
+    """
+    feed_path = tables.table_path(spark, data_dir, tables.FIGURES)
+    place = hashlib.sha256(f"{feed_path}\n{stream_name}".encode()).hexdigest()[:20]
+    home = session.named_run_dir(spark, f"{stages.RUN_NAMESPACE}-stream-{place}")
+    feed.start_feed_stream(spark, feed_path, f"{home}/table", f"{home}/checkpoint").awaitTermination()
+    return feed.current_table(spark, f"{home}/table")
 
 
 # -- embedding ---------------------------------------------------------------------------------

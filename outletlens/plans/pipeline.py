@@ -19,40 +19,52 @@ from outletlens.plans.stages import PortfolioRun
 
 CARD_FIELDS = portfolio.CARD_FIELDS
 SUMMARY_DOCUMENT = "dashboard_summary"
+DOCUMENT_SCHEMA = (
+    "source string, generated_at string, record_count bigint, "
+    "cards struct<total_restaurants:bigint, avg_gpi_score:double, median_gpi_score:double, "
+    "high_potential_count:bigint, high_potential_share_pct:double, avg_total_revenue:double, "
+    "avg_total_net_profit:double, avg_cost_discipline_score:double, avg_aggregator_dependence:double>, "
+    "cluster_summary array<string>, "  # one JSON object per cluster, with the columns of the cluster rollup
+    "action_counts array<struct<strategy_recommendation:string, restaurant_count:bigint>>, "
+    "band_counts array<struct<gpi_band:string, restaurant_count:bigint>>, "
+    "outputs map<string,string>"
+)
 
 
 def publish_dashboard_datasets(spark: SparkSession, data_dir: str, generated_at: str | None = None) -> DataFrame:
-    """Write the dashboard datasets and the summary document; return the document as one row."""
-    run = PortfolioRun.for_data(spark, data_dir)
-    final = run.final()
-    outputs = {
-        "final_table": run.stage_path(f"final_{run.labelling}"),
-        "cluster_summary": run.store("dash_cluster_rollup", lambda: portfolio.cluster_rollup(final, run.archetypes())),
-        "top_outlets": run.store("dash_top_outlets", lambda: portfolio.top_outlets(final)),
-        "dimension_summary": run.store("dash_dimension_drilldown", lambda: portfolio.dimension_drilldown(final)),
-        "value_counts": run.store("dash_value_distribution", lambda: portfolio.value_distribution(final)),
-    }
-    paths = {k: (v if isinstance(v, str) else v.inputFiles()[0].rsplit("/", 1)[0]) for k, v in outputs.items()}
-    cards = portfolio.portfolio_cards(final).collect()[0].asDict()
-    stamp = generated_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0).isoformat()
-    doc = spark.createDataFrame(
-        [(data_dir, stamp, int(cards["total_restaurants"]), cards, paths)],
-        "source string, generated_at string, record_count bigint, "
-        "cards struct<total_restaurants:bigint, avg_gpi_score:double, median_gpi_score:double, "
-        "high_potential_count:bigint, high_potential_share_pct:double, avg_total_revenue:double, "
-        "avg_total_net_profit:double, avg_cost_discipline_score:double, avg_aggregator_dependence:double>, "
-        "outputs map<string,string>",
-    )
-    path = run.stage_path(SUMMARY_DOCUMENT)
-    if not _exists(spark, path):
-        doc.coalesce(1).write.json(path)
-    return spark.read.schema(doc.schema).json(path)
+    """Write the dashboard datasets and the summary document; return the document as one row.
 
+    The document holds the headline cards, one entry per cluster, the number of outlets per recommended
+    action and per growth band, and where each dataset lies.
+    """
+    return spark.read.schema(DOCUMENT_SCHEMA).json(_summary_document(spark, data_dir, generated_at))
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    from outletlens import session
 
-    return session.table_exists(spark, path)
+def _summary_document(spark: SparkSession, data_dir: str, generated_at: str | None = None) -> str:
+    """The folder of the summary document, published now unless it was before."""
+    run = PortfolioRun.for_data(spark, data_dir)
+
+    def build() -> DataFrame:
+        final = run.final()
+        clusters = run.store("dash_cluster_rollup", lambda: portfolio.cluster_rollup(final, run.archetypes()))
+        datasets = {
+            "final_table": final,
+            "cluster_summary": clusters,
+            "top_outlets": run.store("dash_top_outlets", lambda: portfolio.top_outlets(final)),
+            "dimension_summary": run.store("dash_dimension_drilldown", lambda: portfolio.dimension_drilldown(final)),
+            "value_counts": run.store("dash_value_distribution", lambda: portfolio.value_distribution(final)),
+        }
+        counts = {c: final.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("n"))
+                  .orderBy(F.desc("n"), c).collect() for c in ("strategy_recommendation", "gpi_band")}
+        cards = portfolio.portfolio_cards(final).first().asDict()
+        stamp = generated_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0).isoformat()
+        row = (data_dir, stamp, int(cards["total_restaurants"]), cards,
+               [r[0] for r in clusters.select(F.to_json(F.struct("*"))).collect()],
+               [tuple(r) for r in counts["strategy_recommendation"]], [tuple(r) for r in counts["gpi_band"]],
+               {name: table.inputFiles()[0].rsplit("/", 1)[0] for name, table in datasets.items()})
+        return spark.createDataFrame([row], DOCUMENT_SCHEMA)
+
+    return run.stored_path(SUMMARY_DOCUMENT, build, "json")
 
 
 def resolve_cards(document: DataFrame, computed: DataFrame) -> DataFrame:
@@ -76,10 +88,7 @@ def resolve_cards(document: DataFrame, computed: DataFrame) -> DataFrame:
 def resolve_summary_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline cards resolved from the published summary document, falling back to the final table."""
     run = PortfolioRun.for_data(spark, data_dir)
-    path = run.stage_path(SUMMARY_DOCUMENT)
-    if not _exists(spark, path):
-        publish_dashboard_datasets(spark, data_dir)
-    document = spark.read.json(path)
+    document = spark.read.json(_summary_document(spark, data_dir))
     return resolve_cards(document, portfolio.portfolio_cards(run.final()))
 
 

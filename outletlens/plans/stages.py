@@ -24,8 +24,6 @@ from outletlens.operators import (
 from outletlens.sources import tables
 
 
-# Bump when a stage's definition changes, so older materialised stages are not reused.
-STAGE_FORMAT = 2
 INPUT_TABLES = (tables.FIGURES, tables.COHORTS, tables.SAVED_VIEWS, tables.FEED_HEADERS)
 _RUNS: dict[tuple, "PortfolioRun"] = {}
 # Prefix of run folder names; a different prefix starts from scratch instead of reusing stages.
@@ -35,23 +33,14 @@ RUN_NAMESPACE = "portfolio"
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     """A digest of the input files (paths, sizes, modification times) and of the code that builds stages.
 
-    Listing file status is a metadata call on the file system; no data is read.
+    The files' status is listed and added up by Spark; their content is not read.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [str(STAGE_FORMAT), session.package_digest(), data_dir.rstrip("/")]
-    for name in INPUT_TABLES:
-        path = jvm.org.apache.hadoop.fs.Path(tables.table_path(data_dir, name))
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            parts.append(f"{name}:absent")
-            continue
-        it = fs.listFiles(path, True)
-        files = []
-        while it.hasNext():
-            st = it.next()
-            files.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-        parts += sorted(files)
+    paths = [p for p in (tables.table_path(spark, data_dir, name) for name in INPUT_TABLES) if p]
+    parts = [session.package_digest(), data_dir.rstrip("/"), *paths]
+    if paths:
+        status = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+        parts += [str(v) for v in files.agg(F.count(F.lit(1)), F.sum("length"), F.sum(status)).first()]
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:20]
 
 
@@ -105,13 +94,15 @@ class PortfolioRun:
 
         ``df`` may be a callable, so that a finished stage is not even planned again.
         """
-        path = self.stage_path(name)
-        if self.materialize and session.table_exists(self.spark, path):
-            return self.spark.read.parquet(path)
-        frame = df() if callable(df) else df
         if not self.materialize:
-            return frame
-        return session.write_table(frame, path)
+            return df() if callable(df) else df
+        return self.spark.read.parquet(self.stored_path(name, df))
+
+    def stored_path(self, name: str, df: "DataFrame | Callable[[], DataFrame]", fmt: str = "parquet") -> str:
+        """The folder that holds a stage, written now unless a finished one is there."""
+        path = self.stage_path(name)
+        return session.finished_attempt(self.spark, path) \
+            or session.write_attempt(df() if callable(df) else df, path, fmt)
 
     # -- inputs ------------------------------------------------------------
 

@@ -34,14 +34,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable folder, and return it."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for the tables of one run; never reused, so nothing is overwritten."""
     return f"{checkpoint_root(spark)}/{WORKSPACE_SUBDIR}/{label}-{uuid.uuid4().hex[:12]}"
@@ -52,15 +44,6 @@ def named_run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{WORKSPACE_SUBDIR}/runs/{name}"
 
 
-def write_table(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> DataFrame:
-    """Write a stage table as Parquet and return it read back, so later stages start from the file."""
-    writer = df.write.mode("errorifexists")
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and continue from there.
 
@@ -70,19 +53,34 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/{WORKSPACE_SUBDIR}/cut/{uuid.uuid4().hex}"
-    table = write_table(df, path)
+    df.write.parquet(path)
+    table = spark.read.parquet(path)
     # Nothing outside this application knows the folder, so it goes when the application ends.
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
     return table
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a finished Parquet table (with its success marker) is at ``path``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return bool(p.getFileSystem(conf).exists(p))
+def finished_attempt(spark: SparkSession, path: str) -> str | None:
+    """The folder of a finished write below ``path`` (see ``write_attempt``), or None."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    found = [st.getPath().toString() for st in fs.listStatus(root)]
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return next((f for f in sorted(found) if fs.exists(marker(f"{f}/_SUCCESS"))), None)
+
+
+def write_attempt(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write ``df`` into a folder of its own below ``path``, and return the folder.
+
+    A run that stops half-way leaves a folder without success marker, which readers pass over and the
+    next run does not touch. Two applications that write the same table at once don't collide either.
+    """
+    folder = f"{path}/{uuid.uuid4().hex}"
+    df.write.format(fmt).save(folder)
+    return folder
 
 
 _SHIPPED: set[str] = set()
@@ -141,8 +139,12 @@ def ship_package(spark: SparkSession) -> None:
     path = jvm.org.apache.hadoop.fs.Path(target)
     fs = path.getFileSystem(conf)
     if not fs.exists(path):
-        out = fs.create(path, False)
+        # Written under another name first, so that a stop in between leaves no broken package behind.
+        part = jvm.org.apache.hadoop.fs.Path(f"{target}.{uuid.uuid4().hex}")
+        out = fs.create(part, False)
         out.write(bytearray(data))
         out.close()
+        if not fs.rename(part, path):  # another application was faster
+            fs.delete(part, False)
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)

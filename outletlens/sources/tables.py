@@ -1,8 +1,8 @@
 """Readers for the portfolio's input tables.
 
-Every table is one Parquet dataset named ``<table>.parquet`` inside a data
-folder. Readers return lazy DataFrames, so Catalyst prunes columns and pushes
-filters into the scan.
+Every table is one dataset inside a data folder: ``<table>.parquet`` or, where
+that is missing, ``<table>.csv`` with a header line. Readers return lazy
+DataFrames, so Catalyst prunes columns and pushes filters into the scan.
 """
 
 from __future__ import annotations
@@ -16,12 +16,42 @@ SAVED_VIEWS = "saved_views"
 FEED_HEADERS = "feed_headers"
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+# Columns of the tables that are not text.
+TYPES = {
+    "restaurantid": "bigint", "as_of": "date", "loaded_at": "timestamp", "batch_id": "bigint", "source_id": "int",
+    "line_no": "int", "cluster": "int", "fitted_at": "timestamp", "view_id": "bigint", "created_at": "timestamp",
+    "header_id": "bigint", "position": "int",
+}
+# Nulls and empty texts stay apart, and the spaces around a text are kept.
+CSV_OPTIONS = {"header": "true", "nullValue": "\\N", "escape": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Where the table lies, or None if the folder doesn't have it."""
+    for suffix in ("parquet", "csv"):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.{suffix}")
+        if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            return path.toString()
+    return None
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A table kept as CSV: measures stay text, keys and times get their types."""
+    text = spark.read.options(**CSV_OPTIONS).csv(path)
+    return text.select(*[F.col(c).cast(TYPES.get(c, "string")).alias(c) for c in text.columns])
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a flat table as CSV files that ``read_csv`` reads back unchanged."""
+    df.write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    path = table_path(spark, data_dir, name)
+    if path is None:
+        raise FileNotFoundError(f"{data_dir} holds no table {name}")
+    return read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
 
 
 def read_figures(spark: SparkSession, data_dir: str) -> DataFrame:

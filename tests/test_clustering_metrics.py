@@ -33,7 +33,7 @@ def test_sampled_silhouette_is_exact_when_all_rows_fit(points):
 
 
 def test_ward_heights_and_cut():
-    tree = ward.WardTree(np.ones(5), ward.ward_merge(np.ones(5), np.array([[x] for x in POINTS])), True)
+    tree = ward.WardTree(np.ones(5), ward.ward_merge(np.ones(5), np.array([[x] for x in POINTS])))
     assert [round(h, 6) for _, _, h, _ in tree.merges] == [1.0, 1.0, 5.656854, 10.751744]
     cut = tree.cut(3)
     assert cut[0] == cut[1] and cut[2] == cut[3] and len(set(cut)) == 3
@@ -45,6 +45,84 @@ def test_dbscan_small(spark, points):
     assert [out[i] for i in range(1, 6)] == [0, 0, 1, 1, -1]
 
 
+def _dbscan_by_hand(x: np.ndarray, eps: float, min_points: int) -> list[int]:
+    near = np.sqrt(((x[:, None] - x[None]) ** 2).sum(2)) <= eps
+    core = near.sum(1) >= min_points
+    label = np.full(len(x), -1)
+    number = 0
+    for i in np.flatnonzero(core):
+        if label[i] >= 0:
+            continue
+        todo = [i]
+        while todo:
+            k = todo.pop()
+            if label[k] < 0:
+                label[k] = number
+                todo.extend(np.flatnonzero(near[k] & core & (label < 0)))
+        number += 1
+    return [int(label[i]) if core[i] else min((int(c) for c in label[near[i] & core]), default=-1)
+            for i in range(len(x))]
+
+
+def test_dbscan_equals_all_pairs_with_split_cells_and_border_ties(spark):
+    # Made-up whole-number points: many lie exactly eps apart, and many coincide.
+    rng = np.random.default_rng(3)
+    x = np.vstack([rng.integers(0, 30, size=(250, 2)), rng.integers(0, 3, size=(60, 2))]).astype(float)
+    df = spark.createDataFrame([(i, [float(v) for v in p], float(p[0])) for i, p in enumerate(x)],
+                               "restaurantid long, features array<double>, g double")
+    expected = _dbscan_by_hand(x, 2.0, 5)
+    assert len(set(expected)) > 4 and -1 in expected
+    out = dbscan.dbscan(df, ["g"], eps=2.0, min_points=5, block_rows=16).orderBy("restaurantid").collect()
+    assert [r["cluster"] for r in out] == expected
+
+
+def _silhouette_by_hand(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    dist = np.sqrt(((x[:, None] - x[None]) ** 2).sum(2))
+    values = []
+    for i, own in enumerate(labels):
+        size = (labels == own).sum()
+        a = dist[i][labels == own].sum() / max(1, size - 1)
+        b = min(dist[i][labels == c].mean() for c in set(labels) - {own})
+        values.append(0.0 if size == 1 else (b - a) / max(a, b))
+    return np.array(values)
+
+
+def test_sampled_silhouette_scores_small_labellings_in_full(spark):
+    # Made-up points; the second labelling covers a tenth of them.
+    rng = np.random.default_rng(1)
+    x = np.vstack([rng.normal(0, 1, size=(600, 3)), rng.normal(2, 1, size=(600, 3))])
+    large = np.repeat([0, 1], 600)
+    covered = np.arange(1200) % 10 == 0
+    df = spark.createDataFrame(
+        [(i, [float(v) for v in p], [int(c), int(c) if few else None])
+         for i, (p, c, few) in enumerate(zip(x, large, covered))],
+        "restaurantid long, features array<double>, labels array<int>")
+    exact = metrics.silhouette_summary(df, ["large", "small"], block_rows=100)
+    estimate = metrics.silhouette_summary(df, ["large", "small"], sample_rows=300)
+    by_hand = [_silhouette_by_hand(x, large).mean(), _silhouette_by_hand(x[covered], large[covered]).mean()]
+    assert exact["silhouette"].tolist() == pytest.approx(by_hand)
+    assert estimate["exact"].tolist() == [False, True] and estimate["sample_rows"][1] == 120
+    assert 300 <= estimate["sample_rows"][0] < 600
+    assert estimate["silhouette"][1] == pytest.approx(by_hand[1])
+    assert estimate["silhouette"][0] == pytest.approx(by_hand[0], abs=0.05)
+
+
+@pytest.mark.parametrize("n", [300, 5000])
+def test_ward_uses_one_method_below_and_above_the_number_of_leaves(spark, n):
+    # Made-up points around three well separated centres.
+    rng = np.random.default_rng(2)
+    truth = np.arange(n) % 3
+    x = rng.normal(0, 0.3, size=(n, 2)) + np.array([[0, 0], [6, 6], [0, 6]])[truth]
+    df = spark.createDataFrame([(i, [float(v) for v in p]) for i, p in enumerate(x)],
+                               "restaurantid long, features array<double>")
+    tree, leaves, mapping = ward.fit_ward(df, micro_clusters=400)
+    assert len(leaves) == 300 if n == 300 else 300 < len(leaves) <= 400
+    if n == 300:  # a leaf for each point: the heights of the points' own tree
+        assert [m[2] for m in tree.merges] == pytest.approx([m[2] for m in ward.ward_merge(np.ones(n), x)])
+    labels = ward.ward_labels(spark, tree, leaves, mapping, 3).orderBy("restaurantid").toPandas()["cluster"]
+    assert labels.tolist() == truth.tolist()
+
+
 def test_ari_nmi(spark):
     a = [0, 0, 0, 1, 1, 1]
     b = [0, 0, 1, 1, 2, 2]
