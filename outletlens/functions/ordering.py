@@ -1,9 +1,9 @@
 """Ordering helpers that never put a whole group, or the whole table, in one task.
 
-* ``top_k_per_group`` keeps the first k rows of each group. Each input
-  partition first keeps its own first k rows per group (a map-side combine in
-  ``mapInPandas``), so only k rows per group and partition are shuffled, and the
-  final ``row_number`` window runs over that small remainder.
+* ``top_k_per_group`` keeps the first k rows of each group. Spark cuts each
+  partition to k rows per group before the shuffle
+  (``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 unless set), so a
+  group of any size reaches its task as a small remainder.
 * ``global_positions`` numbers all rows 1..n in a total order. The table is
   range-partitioned and sorted within partitions; each row's position is its
   partition's offset plus its index inside the partition. Only one count per
@@ -28,24 +28,8 @@ def _order_columns(order: Order) -> list[Column]:
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Order, k: int,
                     rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group in ``order`` (which must be a total order), numbered 1..k."""
-    group_cols = list(group_cols)
-    by = [c for c, _ in order]
-    ascending = [asc for _, asc in order]
-    schema = df.schema
-
-    def local_top(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = pdf.sort_values(by, ascending=ascending, na_position="last", kind="mergesort")
-            yield pdf.groupby(group_cols, sort=False, dropna=False).head(k) if group_cols else pdf.head(k)
-
-    # Each Arrow batch is cut to k rows per group on its own, so a partition is
-    # never held in memory whole; the final window cuts the survivors again.
-    reduced = df.mapInPandas(local_top, schema)
-    w = Window.partitionBy(*group_cols).orderBy(*_order_columns(order)) if group_cols \
-        else Window.orderBy(*_order_columns(order))
-    return reduced.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+    w = Window.partitionBy(*group_cols).orderBy(*_order_columns(order))
+    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
 def global_positions(df: DataFrame, order: Order, position_col: str = "position",

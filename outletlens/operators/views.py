@@ -1,9 +1,9 @@
 """Saved dashboard views: text search and facet filters over the final table.
 
 A saved-views table is a small configuration table. Its rows are read on the
-driver (with a size check) and turned into one predicate per view; one scan of
-the final table then tags every outlet with the ids of the views it matches.
-No join pairs views with outlets.
+driver and turned into one predicate per view; one scan of the final table then
+tags every outlet with the ids of the views it matches, and carries the columns
+that the summaries need. No join pairs views with outlets.
 """
 
 from __future__ import annotations
@@ -36,35 +36,28 @@ def view_predicate(search_text: str | None, facets: dict[str, str | None]) -> Co
     return cond
 
 
-def saved_view_matches(views: DataFrame, final: DataFrame) -> DataFrame:
-    """One row per (view_id, restaurantid) that the view selects."""
+def selected_rows(views: DataFrame, final: DataFrame) -> DataFrame:
+    """The rows of the final table that each view selects, with the view's id."""
     rows = views.select("view_id", "search_text", *VIEW_FACETS).orderBy("view_id").collect()
-    spark = final.sparkSession
-    parts = []
+    out = final.where(F.lit(False)).withColumn("view_id", F.lit(None).cast("long"))
     for start in range(0, len(rows), VIEWS_PER_PASS):
-        chunk = rows[start:start + VIEWS_PER_PASS]
         tags = F.array(*[
             F.when(view_predicate(r["search_text"], {f: r[f] for f in VIEW_FACETS}), F.lit(r["view_id"]).cast("long"))
-            for r in chunk
+            for r in rows[start:start + VIEWS_PER_PASS]
         ])
-        parts.append(final.select(F.explode(F.array_compact(tags)).alias("view_id"),
-                                  F.col(presets.KEY).cast("long").alias(presets.KEY)))
-    if not parts:
-        return spark.createDataFrame([], "view_id bigint, restaurantid bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(final.withColumn("view_id", F.explode(F.array_compact(tags))))
     return out
 
 
-def _selected(matches: DataFrame, final: DataFrame) -> DataFrame:
-    return matches.join(final, on=presets.KEY, how="inner")
+def saved_view_matches(views: DataFrame, final: DataFrame) -> DataFrame:
+    """One row per (view_id, restaurantid) that the view selects."""
+    return selected_rows(views, final).select("view_id", F.col(presets.KEY).cast("long").alias(presets.KEY))
 
 
-def saved_view_cards(views: DataFrame, matches: DataFrame, final: DataFrame) -> DataFrame:
+def saved_view_cards(views: DataFrame, final: DataFrame) -> DataFrame:
+    """Headline figures of each view's outlets, beside the size of the whole portfolio."""
     total = final.count()
-    sel = _selected(matches, final)
-    agg = sel.groupBy("view_id").agg(
+    agg = selected_rows(views, final).groupBy("view_id").agg(
         F.count(F.lit(1)).alias("matched"),
         F.avg("gpi_score").alias("avg_gpi_score"),
         F.avg("total_revenue").alias("avg_total_revenue"),
@@ -89,9 +82,9 @@ def _risk_aggs() -> list[Column]:
     ]
 
 
-def risk_counters(views: DataFrame, matches: DataFrame, final: DataFrame) -> DataFrame:
+def risk_counters(views: DataFrame, final: DataFrame) -> DataFrame:
     """Risk counts per saved view, plus one row (view_id null) for the whole portfolio."""
-    per_view = _selected(matches, final).groupBy("view_id").agg(*_risk_aggs())
+    per_view = selected_rows(views, final).groupBy("view_id").agg(*_risk_aggs())
     all_views = views.select(F.col("view_id").cast("long")).join(per_view, "view_id", "left").select(
         "view_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                      for c in ["high_potential", "high_dependence", "no_profit"]]
@@ -100,9 +93,9 @@ def risk_counters(views: DataFrame, matches: DataFrame, final: DataFrame) -> Dat
     return all_views.unionByName(overall)
 
 
-def archetype_cards(matches: DataFrame, final: DataFrame, archetypes: DataFrame) -> DataFrame:
-    sel = _selected(matches, final)
-    agg = sel.groupBy("view_id", "cluster_label_name").agg(
+def archetype_cards(views: DataFrame, final: DataFrame, archetypes: DataFrame) -> DataFrame:
+    """One card per view and archetype, the largest first."""
+    agg = selected_rows(views, final).groupBy("view_id", "cluster_label_name").agg(
         F.count(F.lit(1)).alias("restaurant_count"),
         F.avg("gpi_score").alias("avg_gpi_score"),
         F.avg("total_net_profit").alias("avg_total_net_profit"),
@@ -111,7 +104,7 @@ def archetype_cards(matches: DataFrame, final: DataFrame, archetypes: DataFrame)
     desc = archetypes.select("cluster_label_name", "cluster_description").distinct()
     w = Window.partitionBy("view_id").orderBy(F.col("restaurant_count").desc(),
                                               F.col("cluster_label_name").asc_nulls_last())
-    return agg.join(F.broadcast(desc), "cluster_label_name", "left").select(
+    return agg.join(desc, "cluster_label_name", "left").select(
         F.col("view_id").cast("long"), "cluster_label_name", F.col("restaurant_count").cast("long"),
         "avg_gpi_score", "avg_total_net_profit", "cluster_description", "dominant_recommendation",
         F.row_number().over(w).cast("int").alias("card_order"),
@@ -122,15 +115,13 @@ def _money(c: Column) -> Column:
     return F.when(c.isNull(), F.lit("-")).otherwise(F.concat(F.lit("$"), F.format_number(c, 0)))
 
 
-def saved_view_leaderboard(matches: DataFrame, final: DataFrame, n: int = 12) -> DataFrame:
+def saved_view_leaderboard(views: DataFrame, final: DataFrame, n: int = 12) -> DataFrame:
     """Top n outlets per view by score (ties by smaller id), with display-formatted figures."""
-    scored = _selected(matches, final.select(presets.KEY, "gpi_score")).select("view_id", presets.KEY, "gpi_score")
-    top = top_k_per_group(scored, ["view_id"], [("gpi_score", False), (presets.KEY, True)], n, "position")
-    details = final.select(presets.KEY, presets.NAME, "gpi_score", "total_revenue", "total_net_profit",
-                           "aggregator_dependence")
-    joined = details.join(F.broadcast(top.select("view_id", presets.KEY, "position")), presets.KEY, "inner")
+    shown = selected_rows(views, final).select("view_id", presets.KEY, presets.NAME, "gpi_score", "total_revenue",
+                                               "total_net_profit", "aggregator_dependence")
+    top = top_k_per_group(shown, ["view_id"], [("gpi_score", False), (presets.KEY, True)], n, "position")
     score, dep = F.col("gpi_score"), F.col("aggregator_dependence")
-    return joined.select(
+    return top.select(
         F.col("view_id").cast("long"), F.col("position").cast("int"), F.col(presets.KEY).cast("long"),
         presets.NAME,
         F.when(score.isNull(), F.lit("-")).otherwise(F.format_number(score, 1)).alias("gpi_score_text"),

@@ -10,11 +10,10 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from outletlens import presets, session
 from outletlens.operators import (
-    cleaning, features, metrics, monthly, portfolio, profiles, reduction, scoring, views,
+    cleaning, embedding, features, metrics, monthly, portfolio, profiles, reduction, scoring, views,
 )
 from outletlens.plans import stages
 from outletlens.plans.stages import PortfolioRun
@@ -197,26 +196,22 @@ def saved_view_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_view_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
-    final = run.final()
-    return views.saved_view_cards(run.saved_views, views.saved_view_matches(run.saved_views, final), final)
+    return views.saved_view_cards(run.saved_views, run.final())
 
 
 def risk_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
-    final = run.final()
-    return views.risk_counters(run.saved_views, views.saved_view_matches(run.saved_views, final), final)
+    return views.risk_counters(run.saved_views, run.final())
 
 
 def archetype_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
-    final = run.final()
-    return views.archetype_cards(views.saved_view_matches(run.saved_views, final), final, run.archetypes())
+    return views.archetype_cards(run.saved_views, run.final(), run.archetypes())
 
 
 def saved_view_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
-    final = run.final()
-    return views.saved_view_leaderboard(views.saved_view_matches(run.saved_views, final), final)
+    return views.saved_view_leaderboard(run.saved_views, run.final())
 
 
 # -- month by month ---------------------------------------------------------------------
@@ -362,10 +357,6 @@ def stream_outlet_feed(spark: SparkSession, data_dir: str, stream_name: str = "o
 # -- embedding ---------------------------------------------------------------------------------
 
 def neighbor_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two coordinates per outlet that keep each outlet near its 15 nearest neighbours in the matrix."""
-    from outletlens.operators import embedding
-
+    """Two coordinates per outlet that keep each outlet near its nearest neighbours in the matrix."""
     run = _run(spark, data_dir)
-    edges = run.store("knn_edges", lambda: embedding.knn_edges(run.matrix))
-    start = run.pc_scores.select(presets.KEY, F.col("pc1").alias("x"), F.col("pc2").alias("y"))
-    return run.store("embedding", lambda: embedding.neighbour_layout(edges, start))
+    return run.store("embedding", lambda: embedding.neighbour_layout(run.matrix))
