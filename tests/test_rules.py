@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from outletlens import presets
 from outletlens.functions.quantiles import exact_quantiles, exact_quantile_values
 from outletlens.functions.stats import dominant
-from outletlens.operators import profiles, scoring
+from outletlens.operators import actions, portfolio, profiles, reduction, scoring, views
+from outletlens.plans import pipeline
 
 
 def test_minmax_and_balanced_norms(spark):
@@ -49,6 +50,11 @@ def test_mode_smallest_on_tie_and_na(spark):
     ({"instore_reliance": 0.5, "aggregator_dependence": -0.3}, presets.ARCH_STABLE_LOCAL),
     ({"scale_score": -0.3, "total_net_profit": 0.1}, presets.ARCH_LEAN_NICHE),
     ({"scale_score": 0.5, "cost_discipline_score": -0.4}, presets.ARCH_HIGH_GROWTH_HIGH_RISK),
+    ({"aggregator_dependence": 0.3, "delivery_revenue_mix": 0.25, "revenue_quality_score": -0.1},
+     presets.ARCH_AGGREGATOR_DEPENDENT),
+    ({"sd_share": 0.3, "total_net_profit": 0.5, "cost_discipline_score": 0.3, "scale_score": 0.3},
+     presets.ARCH_SELF_DELIVERY_LEADERS),
+    ({"total_net_profit": 0.6, "cost_discipline_score": 0.3, "scale_score": 0.3}, presets.ARCH_PROFIT_LEADERS),
     ({}, presets.ARCH_MIXED),
 ])
 def test_archetype_rules(spark, z, expected):
@@ -85,3 +91,119 @@ def test_exact_quantiles_match_numpy_with_ties(spark):
     for g in range(3):
         for i, p in enumerate(ps):
             assert grouped[g][f"q{i}"] == pytest.approx(np.quantile(values[groups == g], p), abs=1e-12)
+
+
+def test_each_action_rule(spark):
+    leader, mixed = presets.ARCH_PROFIT_LEADERS, presets.ARCH_MIXED
+    high, moderate, caution = presets.BANDS
+    # band, archetype, cost, quality, aggregators, delivery mix, in-store, headroom; then the action and its reason
+    cases = [
+        (high, leader, .7, .7, .5, .5, .5, .5, presets.ACTION_SCALE, "profit leader"),
+        (high, mixed, .1, .5, .5, .5, .5, .5, presets.ACTION_EXPAND, "risk signals"),
+        (high, mixed, .5, .5, .8, .8, .1, .5, presets.ACTION_REBALANCE, "held back"),
+        (high, mixed, .5, .5, .5, .5, .5, .5, presets.ACTION_SCALE, "no blocking"),
+        (moderate, mixed, .5, .5, .8, .8, .5, .5, presets.ACTION_REBALANCE, "diluted"),
+        (moderate, mixed, .5, .1, .5, .5, .5, .5, presets.ACTION_OPTIMIZE, "trails"),
+        (moderate, mixed, .5, .5, .5, .5, .5, .9, presets.ACTION_EXPAND, "room to grow"),
+        (moderate, mixed, .5, .5, .5, .5, .5, .5, presets.ACTION_OPTIMIZE, "solid base"),
+        (caution, mixed, .1, .5, .5, .5, .5, .5, presets.ACTION_STABILIZE, "fixing first"),
+        (caution, mixed, .5, .5, .8, .5, .5, .5, presets.ACTION_REBALANCE, "low potential with"),
+        (caution, mixed, None, .5, .5, .5, .5, .5, presets.ACTION_OPTIMIZE, "low potential; focus"),
+    ]
+    df = spark.createDataFrame([(i, 50.0, *c[:8]) for i, c in enumerate(cases)],
+                               "restaurantid int, gpi_score double, gpi_band string, cluster_label_name string, "
+                               "cost_discipline_score double, revenue_quality_score double, "
+                               "aggregator_dependence double, delivery_revenue_mix double, instore_reliance double, "
+                               "expansion_headroom double")
+    thresholds = {name: q for name, _, q in presets.ACTION_THRESHOLDS}
+    out = actions.recommend(df, thresholds).orderBy("restaurantid").collect()
+    for row, case in zip(out, cases):
+        assert row["strategy_recommendation"] == case[8] and case[9] in row["recommendation_reason"], case
+
+
+def test_profile_differences_and_extremes(spark):
+    rows = spark.createDataFrame([(0, 1.0, 2.0), (0, 3.0, 2.0), (1, 5.0, 2.0), (1, 7.0, None)],
+                                 "cluster_id int, scale_score double, total_net_profit double")
+    profile = profiles.cluster_profile(rows)
+    got = {(r.cluster_id, r.metric): r for r in profile.collect()}
+    first = got[0, "scale_score"]
+    assert (first.cluster_mean, first.overall_mean, first.delta_absolute, first.delta_percent) == (2, 4, -2, -50)
+    assert first.delta_standardized == pytest.approx(-2 / np.sqrt(5))
+    assert got[1, "total_net_profit"].delta_standardized is None  # no spread
+    extremes = {(r.cluster_id, r.direction, r["rank"]): r.metric
+                for r in profiles.distinguishing_metrics(profile).collect()}
+    assert extremes == {(c, d, 1): "scale_score" for c in (0, 1) for d in ("highest", "lowest")}
+    matrix = {r.cluster_id: r for r in profiles.cluster_kpi_matrix(profile).collect()}
+    assert matrix[1].scale_score == pytest.approx(2 / np.sqrt(5)) and matrix[1].instore_reliance is None
+
+
+@pytest.fixture()
+def final(spark):
+    # Made-up outlets: id, name, score, revenue, profit, aggregators, band, archetype, action, cluster
+    a, b = presets.ACTION_SCALE, presets.ACTION_OPTIMIZE
+    rows = [
+        (1, "Alpha", 80.0, 1000.0, 10.0, 0.5, presets.BAND_HIGH, "X", a, 0),
+        (2, "Beta", 80.0, 2000.0, -5.0, 0.8, presets.BAND_HIGH, "X", b, 0),
+        (3, "alphabet", None, None, None, None, None, "Y", b, 1),
+        (4, None, 50.0, 1234567.8, 0.0, 0.75, presets.BAND_MODERATE, "X", a, 0),
+    ]
+    df = spark.createDataFrame(rows, "restaurantid long, restaurantname string, gpi_score double, "
+                                     "total_revenue double, total_net_profit double, aggregator_dependence double, "
+                                     "gpi_band string, cluster_label_name string, strategy_recommendation string, "
+                                     "selected_cluster int")
+    return df.withColumn("cost_discipline_score", F.lit(0.5)).withColumn("recommendation_reason", F.lit("r")) \
+        .withColumns({c: F.lit("z") for c in ("subregion", "cuisinetype", "segment")})
+
+
+@pytest.fixture()
+def saved_views(spark):
+    return spark.createDataFrame([(1, " ALPHA ", "All"), (2, None, presets.BAND_HIGH), (3, "nothing", None),
+                                  (4, "", "All")], "view_id long, search_text string, gpi_band string") \
+        .withColumns({c: F.lit("All") for c in ("subregion", "cuisinetype", "segment")})
+
+
+def test_saved_view_summaries(final, saved_views, spark):
+    matches = {(r.view_id, r.restaurantid) for r in views.saved_view_matches(saved_views, final).collect()}
+    assert matches == {(1, 1), (1, 3), (2, 1), (2, 2), (4, 1), (4, 2), (4, 3), (4, 4)}
+    cards = {r.view_id: r for r in views.saved_view_cards(saved_views, final).collect()}
+    assert (cards[2].matched, cards[2].total, cards[2].avg_total_revenue) == (2, 4, 1500.0)
+    assert cards[3].matched == 0 and cards[3].avg_gpi_score is None
+    risks = {r.view_id: tuple(r)[1:] for r in views.risk_counters(saved_views, final).collect()}
+    assert risks == {1: (1, 0, 0), 2: (2, 1, 1), 3: (0, 0, 0), 4: (2, 2, 2), None: (2, 2, 2)}
+    names = spark.createDataFrame([("X", "about X")], "cluster_label_name string, cluster_description string")
+    shown = [tuple(r)[1:3] + (r.cluster_description, r.dominant_recommendation, r.card_order)
+             for r in views.archetype_cards(saved_views, final, names).where("view_id = 4").orderBy("card_order").collect()]
+    assert shown == [("X", 3, "about X", presets.ACTION_SCALE, 1), ("Y", 1, None, presets.ACTION_OPTIMIZE, 2)]
+    board = [(r.position, r.restaurantid, r.revenue_text, r.dependence_text) for r in
+             views.saved_view_leaderboard(saved_views, final, n=3).where("view_id = 4").orderBy("position").collect()]
+    assert board == [(1, 1, "$1,000", "50.0%"), (2, 2, "$2,000", "80.0%"), (3, 4, "$1,234,568", "75.0%")]
+
+
+def test_playbook_and_cluster_rollup(final, spark):
+    book = {r.strategy_recommendation: (r.restaurant_count, r.share_pct, r.example_1, r.example_2)
+            for r in portfolio.action_playbook(final).collect()}
+    assert book == {presets.ACTION_SCALE: (2, 50.0, 1, 4), presets.ACTION_OPTIMIZE: (2, 50.0, 2, 3)}
+    about = spark.createDataFrame([(0, "about X"), (1, "about Y")], "cluster_id int, cluster_description string")
+    rollup = portfolio.cluster_rollup(final, about).collect()
+    assert [(r.selected_cluster, r.restaurant_count, r.share_pct, r.avg_gpi_score, r.avg_total_net_profit,
+             r.dominant_recommendation, r.cluster_description) for r in rollup] == [
+        (0, 3, 75.0, 70.0, 1.667, presets.ACTION_SCALE, "about X"),
+        (1, 1, 25.0, None, None, presets.ACTION_OPTIMIZE, "about Y")]
+
+
+def test_cards_fall_back_where_the_document_lacks_them(final, spark):
+    computed = portfolio.portfolio_cards(final)
+    document = spark.createDataFrame([((99, None),)], "cards struct<total_restaurants:bigint, avg_gpi_score:double>")
+    got, own = pipeline.resolve_cards(document, computed).first(), computed.first()
+    assert (got.total_restaurants, got.from_document) == (99, 1)
+    assert got.avg_gpi_score == own.avg_gpi_score and got.avg_total_revenue == own.avg_total_revenue
+
+
+def test_loadings_and_themes(spark):
+    loadings = spark.createDataFrame([(1, "cogsrate", 0.9), (1, "aov", -0.3), (1, "segment_a", 0.1),
+                                      (2, "segment_a", 1.0)], "component int, feature string, loading double")
+    top = [(r.component, r.direction, r.feature) for r in reduction.top_loadings(loadings, n=1)
+           .orderBy("component", "direction").collect()]
+    assert top == [(1, "bottom", "aov"), (1, "top", "cogsrate"), (2, "bottom", "segment_a"), (2, "top", "segment_a")]
+    themes = {r.component: (r.theme, r.cost_pressure, r.growth_momentum) for r in reduction.themes(loadings).collect()}
+    assert themes == {1: ("Cost pressure", 0.9, 0.3), 2: (presets.PCA_THEME_NONE, 0.0, 0.0)}
