@@ -6,7 +6,8 @@ Here each block of documents first reduces its keys to a sorted array of distinc
 64-bit hashes, cuts that array by key range into one slice per shard, and sends each
 slice as one compressed row. A shard merges the slices of all blocks and answers
 each of them with an array in the same order. A key that occurs everywhere thus
-costs one entry per block, not one per occurrence.
+costs one entry per block, not one per occurrence. Shards grow in number with the corpus, so
+slices get shorter; at worst a slice is one key, as in a join of distinct keys.
 """
 
 from __future__ import annotations
@@ -19,16 +20,19 @@ from pyspark.sql import functions as F
 KEYS_PER_SHARD = 2_000_000  # about 25 MB of slices for one task
 BYTES_PER_KEY = 8  # of text, for an upper estimate of the number of keys
 
+_compressor = zstandard.ZstdCompressor(level=1)  # one per Python process, as slices can be short and many
+_decompressor = zstandard.ZstdDecompressor()
+
 
 def pack(values: np.ndarray) -> bytes:
     """Compress an integer array: equal bytes of neighbouring values are stored together."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.dtype.itemsize).T
-    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(planes).tobytes())
+    return _compressor.compress(np.ascontiguousarray(planes).tobytes())
 
 
 def unpack(data: bytes, dtype: type) -> np.ndarray:
     """The array that ``pack`` was given."""
-    raw = zstandard.ZstdDecompressor().decompress(data)
+    raw = _decompressor.decompress(data)
     size = np.dtype(dtype).itemsize
     return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(size, -1).T).view(dtype).ravel()
 

@@ -90,21 +90,30 @@ def to_text(value: Column) -> Column:
 def with_next_document(docs: DataFrame) -> DataFrame:
     """doc_id, text (null: empty), fingerprint, and both of the next lower doc_id (the lowest: of the highest).
 
-    Documents are cut into ranges of doc_id, so that the texts are shuffled once and no task sorts them all. The
-    first document of each range is also sent to the range that needs it as its next.
+    Documents are cut into ranges of doc_id, so that the texts are shuffled once and no task sorts them all. Where
+    ids lie dense, ranges are cut again, so that gaps and outliers among the ids don't fill one range. The first
+    document of each range is also sent to the range that needs it as its next.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    ranges = max(1, min(n // DOCUMENTS_PER_RANGE, MAX_RANGES))
-    low, width = float(low or 0), max(1.0, (float(high or 0) - float(low or 0)) / ranges)
-    place = F.coalesce(F.floor((F.col("doc_id").cast("double") - low) / width), F.lit(-1))
-    docs = docs.withColumn("range", place)
+    per_range = max(DOCUMENTS_PER_RANGE, n / MAX_RANGES)
+
+    def place(low: Column, high: Column, parts: Column) -> Column:
+        low, high = low.cast("double"), high.cast("double")
+        width = F.greatest((high - low) / parts, F.lit(1.0))
+        return F.coalesce(F.floor((F.col("doc_id").cast("double") - low) / width), F.lit(-1))
+
+    docs = docs.withColumn("wide", place(F.lit(low), F.lit(high), F.lit(max(1, n // per_range))))
+    dense = docs.groupBy("wide").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+                                     F.ceil(F.count("*") / per_range).alias("parts"))
+    docs = docs.join(F.broadcast(dense), "wide") \
+        .select("doc_id", "text", F.struct("wide", place(F.col("low"), F.col("high"), F.col("parts"))).alias("range"))
     heads = docs.groupBy("range").agg(F.max("doc_id").alias("head"))
     up = Window.orderBy("range")
     needed = heads.select("head", "range", F.coalesce(F.lead("range").over(up), F.min("range").over(
         up.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("needed_by"))
-    first = docs.join(F.broadcast(needed.withColumnRenamed("range", "own")),  # at most MAX_RANGES + 2 rows
+    first = docs.join(F.broadcast(needed.withColumnRenamed("range", "own")),  # a few times MAX_RANGES at most
                       (F.col("range") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("head"))) \
         .select("doc_id", "text", F.col("needed_by").alias("range"))
     rows = docs.withColumn("borrowed", F.lit(False)).unionByName(first.withColumn("borrowed", F.lit(True)))

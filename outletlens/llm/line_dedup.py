@@ -124,11 +124,11 @@ def _requests(blocks: DataFrame, shards: int) -> DataFrame:
             for row in frame.itertuples():
                 keys = unpack_sorted(row.keys)
                 documents, largest = unpack(row.documents, np.uint32), unpack(row.largest, np.int64)
-                cuts = shard_bounds(keys, shards)
+                cuts, slices = shard_bounds(keys, shards), []
                 for s in np.flatnonzero(np.diff(cuts)):
                     part = slice(cuts[s], cuts[s + 1])
-                    yield pd.DataFrame({"shard": [s], "block": [row.block], "keys": [pack_sorted(keys[part])],
-                                        "documents": [pack(documents[part])], "largest": [pack(largest[part])]})
+                    slices.append((s, row.block, pack_sorted(keys[part]), pack(documents[part]), pack(largest[part])))
+                yield pd.DataFrame(slices, columns=["shard", "block", "keys", "documents", "largest"])
 
     return blocks.select("block", "keys", "documents", "largest") \
         .mapInPandas(ask, "shard long, block long, keys binary, documents binary, largest binary")

@@ -95,15 +95,15 @@ def _requests(blocks: DataFrame, shards: int) -> DataFrame:
             for row in frame.itertuples():
                 tokens, sizes, learn = _tokens(row)
                 single, pairs, _ = _arcs(tokens, sizes)
-                learned = np.repeat(learn, sizes)
+                learned, slices = np.repeat(learn, sizes), []
                 for keys in (single, pairs):
                     distinct, at = np.unique(keys, return_inverse=True)
                     counts = np.bincount(at[learned], minlength=len(distinct)).astype(np.uint32)
                     cuts = shard_bounds(distinct, shards)
                     for s in np.flatnonzero(np.diff(cuts)):
                         part = slice(cuts[s], cuts[s + 1])
-                        yield pd.DataFrame({"shard": [s], "block": [row.block], "keys": [pack_sorted(distinct[part])],
-                                            "counts": [pack(counts[part])]})
+                        slices.append((s, row.block, pack_sorted(distinct[part]), pack(counts[part])))
+                yield pd.DataFrame(slices, columns=["shard", "block", "keys", "counts"])
 
     return blocks.select("block", "learn", "sizes", "vocabulary", "codes") \
         .mapInPandas(ask, "shard long, block long, keys binary, counts binary")

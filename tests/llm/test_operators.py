@@ -183,6 +183,15 @@ def test_fingerprints_add_up_and_tell_edits(spark, docs, rows):
     assert tuple(sums) == (True, True)
 
 
+def test_next_document_with_uneven_ids(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "DOCUMENTS_PER_RANGE", 10)
+    ids = [None, -(1 << 63), *range(100), *range(5000, 5100, 7), (1 << 63) - 1]
+    docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string")
+    found = {r["text"]: r["next_text"] for r in fingerprints.with_next_document(docs).collect()}
+    order = [str(i) for i in reversed(ids)]
+    assert found == dict(zip(order, order[1:] + order[:1], strict=True))
+
+
 def test_token_files_give_back_what_the_tokenizer_makes(spark, docs, rows, tmp_path):
     file = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)
     token_files.write_token_files(docs, f"file://{tmp_path}/tokens", file)
@@ -275,3 +284,11 @@ def test_rows_without_id_and_repeated_rows(spark):
                   token_files.token_digests(docs, tokenizer)):
         assert frame.count() == 5
     assert mixing.curriculum(docs).columns == docs.columns
+
+
+def test_sequence_takes_what_the_mix_says(docs):
+    twice = docs.union(docs)  # every row repeats
+    planned = Counter()
+    for r in mixing.mix_sources(twice).collect():
+        planned[r["doc_id"]] += len(r["positions"])
+    assert Counter(r["doc_id"] for r in mixing.curriculum(twice).collect()) == +planned
