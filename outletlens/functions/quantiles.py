@@ -7,13 +7,12 @@ holding the whole column. Here the work is split in two passes:
 1. ``percentile_approx`` (a mergeable GK sketch with map-side partial
    aggregation) gives, for each requested percentile, a narrow bracket of
    values that must hold the two order statistics around the exact rank.
-2. One more scan counts the values below each bracket and the distinct values
-   inside it. Only the values inside the brackets (a few per ten thousand rows,
-   counted per distinct value so that ties cost nothing) reach the final step,
-   a small window that reads off the order statistics.
+2. The values below each bracket are counted, and the values inside it (a few
+   per ten thousand rows, counted per distinct value so that ties cost nothing)
+   reach the final step, a small window that reads off the order statistics.
 
-If a bracket ever misses its ranks, that percentile is recomputed with the
-exact ``percentile`` aggregate, so the answer is always exact.
+If a bracket ever misses its ranks, that percentile is computed again with a
+wider one, at last from the minimum to the maximum, so the answer is always exact.
 
 The interpolation is ``v[lo] + (v[hi] - v[lo]) * (pos - lo)`` with
 ``pos = (n - 1) * p``, the linear method of NumPy and DuckDB's ``quantile_cont``.
@@ -29,18 +28,17 @@ from pyspark.sql import functions as F
 
 # Rank error of the sketch, as a fraction of the row count.
 DEFAULT_RELATIVE_ERROR = 1e-4
-# How many sketch errors the bracket reaches on each side.
+# How many sketch errors the bracket reaches on each side, and how much further after a miss.
 BRACKET_WIDTH = 3.0
+WIDEN = 30.0
 # Above this many groups the bracket table is shuffle-joined instead of broadcast.
 MAX_BROADCAST_GROUPS = 200_000
 
 QuantileSpec = tuple[str, str, float]  # (output name, column, percentile in [0, 1])
 
 
-def _bracket_points(p: float, eps: float) -> tuple[float, float]:
-    lo = max(0.0, p - BRACKET_WIDTH * eps)
-    hi = min(1.0, p + BRACKET_WIDTH * eps)
-    return lo, hi
+def _bracket_points(p: float, reach: float) -> tuple[float, float]:
+    return max(0.0, p - reach), min(1.0, p + reach)
 
 
 def exact_quantiles(
@@ -48,6 +46,7 @@ def exact_quantiles(
     specs: Sequence[QuantileSpec],
     group_cols: Sequence[str] = (),
     relative_error: float = DEFAULT_RELATIVE_ERROR,
+    bracket_width: float = BRACKET_WIDTH,
     _as_dict: bool = False,
 ) -> DataFrame:
     """Exact percentiles of several columns, optionally per group.
@@ -68,7 +67,7 @@ def exact_quantiles(
     points: dict[str, list[float]] = {c: [] for c in columns}
     where: dict[int, tuple[str, int, int]] = {}
     for i, (_, c, p) in enumerate(specs):
-        lo, hi = _bracket_points(p, relative_error)
+        lo, hi = _bracket_points(p, bracket_width * relative_error)
         where[i] = (c, len(points[c]), len(points[c]) + 1)
         points[c] += [lo, hi]
     for j, c in enumerate(columns):
@@ -104,7 +103,7 @@ def exact_quantiles(
         )
     brackets = stats.select(*group_cols, F.inline(F.array(*spec_rows)))
 
-    # Pass 2: per spec, count values below the bracket and each distinct value inside it.
+    # Pass 2: per spec, count the values below the bracket, and each distinct value inside it.
     wide_brackets = stats.select(
         *group_cols,
         *[F.col(f"b__{i}")[0].alias(f"lo__{i}") for i in range(len(specs))],
@@ -126,17 +125,18 @@ def exact_quantiles(
         lo_cols = [F.col(f"lo__{i}") for i in range(len(specs))]
         hi_cols = [F.col(f"hi__{i}") for i in range(len(specs))]
 
-    items = []
+    items, below = [], []
     for i, (_, c, _) in enumerate(specs):
         x = F.col(c)
-        keep = x.isNotNull() & lo_cols[i].isNotNull() & (x <= hi_cols[i])
-        items.append(
-            F.when(keep, F.struct(F.lit(i).alias("sid"),
-                                  F.when(x < lo_cols[i], F.lit(None).cast("double")).otherwise(x).alias("key")))
-        )
-    exploded = joined.select(*group_cols, F.explode(F.array_compact(F.array(*items))).alias("it"))
-    counts = exploded.groupBy(*group_cols, F.col("it.sid").alias("sid"), F.col("it.key").alias("key")) \
+        items.append(F.when((x >= lo_cols[i]) & (x <= hi_cols[i]), F.struct(F.lit(i).alias("sid"), x.alias("key"))))
+        below.append(F.count_if(x < lo_cols[i]).alias(f"below__{i}"))
+    inside = joined.select(*group_cols, F.explode(F.array_compact(F.array(*items))).alias("it")) \
+        .groupBy(*group_cols, F.col("it.sid").alias("sid"), F.col("it.key").alias("key")) \
         .agg(F.count(F.lit(1)).alias("cnt"))
+    # The count below a bracket goes ahead of its values, with a null key.
+    counts = joined.groupBy(*group_cols).agg(*below).select(*group_cols, F.inline(F.array(*[
+        F.struct(F.lit(i).alias("sid"), F.lit(None).cast("double").alias("key"), F.col(f"below__{i}").alias("cnt"))
+        for i in range(len(specs))]))).where("cnt > 0").unionByName(inside)
 
     w = Window.partitionBy(*group_cols, "sid").orderBy(F.col("key").asc_nulls_first()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -158,6 +158,7 @@ def exact_quantiles(
 
     # A group whose column is empty has no row at all; its value is null.
     name_of = {i: name for i, (name, _, _) in enumerate(specs)}
+    wider = max(bracket_width, 1.0) * WIDEN
     spark = df.sparkSession
     if not group_cols:
         # One row per spec: small enough to read on the driver.
@@ -167,11 +168,7 @@ def exact_quantiles(
         for r in rows:
             values[name_of[r["sid"]]] = r["value"]
         if failed:
-            exact = base.agg(*[
-                F.percentile(F.col(specs[i][1]), F.lit(float(specs[i][2]))).alias(f"q{i}") for i in sorted(failed)
-            ]).collect()[0]
-            for i in failed:
-                values[name_of[i]] = exact[f"q{i}"]
+            values |= exact_quantiles(base, [specs[i] for i in sorted(failed)], (), relative_error, wider, _as_dict=True)
         if _as_dict:
             return values
         return spark.createDataFrame([tuple(values[name] for name, _, _ in specs)],
@@ -181,11 +178,9 @@ def exact_quantiles(
     failed = {r["sid"] for r in resolved.where(~F.col("ok")).select("sid").distinct().collect()}
     long = resolved.select(*group_cols, "sid", "value")
     if failed:
-        exact = base.groupBy(*group_cols).agg(*[
-            F.percentile(F.col(specs[i][1]), F.lit(float(specs[i][2]))).alias(f"q{i}") for i in sorted(failed)
-        ])
-        repaired = exact.select(*group_cols, F.inline(F.array(*[
-            F.struct(F.lit(i).alias("sid"), F.col(f"q{i}").alias("value")) for i in sorted(failed)
+        again = exact_quantiles(base, [specs[i] for i in sorted(failed)], group_cols, relative_error, wider)
+        repaired = again.select(*group_cols, F.inline(F.array(*[
+            F.struct(F.lit(i).alias("sid"), F.col(f"`{name_of[i]}`").alias("value")) for i in sorted(failed)
         ])))
         long = long.where(~F.col("sid").isin(*failed)).unionByName(repaired)
     wide = long.groupBy(*group_cols).pivot("sid", list(range(len(specs)))).agg(F.first("value"))

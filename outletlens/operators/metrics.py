@@ -6,7 +6,7 @@ label for the row). Every labelling is scored in the same passes.
 
 * Dispersion metrics (Calinski-Harabasz, Davies-Bouldin, inertia) need only
   per-cluster counts, centroids and distance sums: two partially aggregated
-  passes, with the small centroid table broadcast in between.
+  passes, with the table of centroids written in between.
 * The exact silhouette needs every pairwise distance. Rows are hashed into
   large blocks, every two blocks meet in one group, and a NumPy kernel turns
   them into per-row, per-cluster distance sums, shared by all labellings. A
@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from outletlens import presets
 from outletlens.operators import blocks
+from outletlens.session import cut_lineage
 
 KEY = presets.KEY
 DEFAULT_BLOCK_ROWS = 50_000
@@ -73,7 +74,8 @@ def cluster_stats(points: DataFrame) -> pd.DataFrame:
         F.count(F.lit(1)).alias("size"),
         vector_to_array(Summarizer.mean(array_to_vector(F.col("features")))).alias("centroid"),
     )
-    joined = ex.join(F.broadcast(cent), on=["j", "cluster"], how="inner")
+    # Once written, its size is known, and Spark broadcasts it if it is small.
+    joined = ex.join(cut_lineage(cent), on=["j", "cluster"], how="inner")
     sq = F.aggregate(F.zip_with("features", "centroid", lambda a, b: (a - b) * (a - b)), F.lit(0.0),
                      lambda acc, t: acc + t)
     per = joined.groupBy("j", "cluster").agg(
@@ -102,15 +104,10 @@ def dispersion_metrics(stats: pd.DataFrame, n_labellings: int) -> list[dict]:
                 rec["calinski_harabasz"] = 1.0 if within == 0 else (between / (k - 1)) / (within / (n - k))
             spread = s["mean_dist"].to_numpy()
             worst = []
-            for a in range(k):
-                best = 0.0
-                for b in range(k):
-                    if a == b:
-                        continue
-                    dist = float(np.sqrt(((cents[a] - cents[b]) ** 2).sum()))
-                    ratio = 0.0 if dist == 0 else (spread[a] + spread[b]) / dist
-                    best = max(best, ratio)
-                worst.append(best)
+            for centre, own in zip(cents, spread, strict=True):
+                dist = np.sqrt(((cents - centre) ** 2).sum(axis=1))
+                apart = dist > 0  # leaves out the cluster itself
+                worst.append(((own + spread[apart]) / dist[apart]).max(initial=0.0))
             rec["davies_bouldin"] = float(np.mean(worst))
         out.append(rec)
     return out

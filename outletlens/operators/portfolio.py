@@ -190,7 +190,7 @@ def cluster_rollup(final: DataFrame, archetypes: DataFrame) -> DataFrame:
             dominant(F.col("strategy_recommendation")).alias("dominant_recommendation"),
         )
     desc = archetypes.select(F.col("cluster_id").alias("selected_cluster"), "cluster_description")
-    return agg.join(F.broadcast(desc), "selected_cluster", "left").select(
+    return agg.join(desc, "selected_cluster", "left").select(
         F.col("selected_cluster").cast("int"), "cluster_label_name", F.col("restaurant_count").cast("long"),
         round_half_even(_share(F.col("restaurant_count"), total), 2).alias("share_pct"),
         *[round_half_even(F.col(c), 3).alias(c) for c in

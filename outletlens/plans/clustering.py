@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from outletlens import presets
 from outletlens.operators import dbscan, kmeans, metrics, profiles, ward
 from outletlens.plans.stages import PortfolioRun
+from outletlens.session import cut_lineage
 
 KEY = presets.KEY
 
@@ -162,7 +163,7 @@ def _clustered_table(run: PortfolioRun, labels_long: DataFrame, kmeans_name: str
         .join(one(ward_name, "hierarchical_cluster"), KEY, "left") \
         .join(one(density_name, "dbscan_cluster"), KEY, "left") \
         .join(one(selected, "selected_cluster"), KEY, "left") \
-        .join(F.broadcast(arch), "selected_cluster", "left")
+        .join(arch, "selected_cluster", "left")
     return out.select(*CLUSTERED_TEXT, *presets.KPIS, *[f"pc{j}" for j in range(1, 11)], "kmeans_cluster",
                       "hierarchical_cluster", "dbscan_cluster", F.lit(method).alias("selected_method"),
                       "selected_cluster", "cluster_label_name", "cluster_description")
@@ -194,7 +195,8 @@ def cluster_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
     agglomerative = not pd.isna(wd_s) and (pd.isna(km_s) or wd_s > km_s)
     selected = "ward" if agglomerative else km_name
     sel_labels = labels.where(F.col("labelling") == selected).select(KEY, "cluster")
-    arch = profiles.cluster_archetypes(profiles.cluster_profile(profiles.labelled_rows(run.featured, sel_labels)))
+    profile = profiles.cluster_profile(profiles.labelled_rows(run.featured, sel_labels))
+    arch = cut_lineage(profiles.cluster_archetypes(profile))
     return run.store("clustered_fresh", lambda: _clustered_table(
         run, labels, km_name, "ward", "density", "agglomerative" if agglomerative else "kmeans", selected, arch))
 

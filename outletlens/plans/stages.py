@@ -185,7 +185,7 @@ class PortfolioRun:
     def archetypes(self, labelling: str | None = None) -> DataFrame:
         name = labelling or self.labelling
         if name not in self._archetypes:
-            self._archetypes[name] = profiles.cluster_archetypes(self.profile(name)).persist()
+            self._archetypes[name] = session.cut_lineage(profiles.cluster_archetypes(self.profile(name)))
         return self._archetypes[name]
 
     def final(self, labelling: str | None = None) -> DataFrame:
@@ -197,7 +197,7 @@ class PortfolioRun:
                 arch = self.archetypes(name).select(F.col("cluster_id").alias("selected_cluster"),
                                                     "cluster_label_name", "cluster_description")
                 with_arch = self.scored.join(labels, presets.KEY, "left") \
-                    .join(F.broadcast(arch), "selected_cluster", "left")
+                    .join(arch, "selected_cluster", "left")
                 decided = actions.recommend(with_arch, self.thresholds)
                 cols = [*self.scored.columns, "selected_cluster", "cluster_label_name", "cluster_description",
                         "strategy_recommendation", "recommendation_reason"]

@@ -93,6 +93,18 @@ def test_exact_quantiles_match_numpy_with_ties(spark):
             assert grouped[g][f"q{i}"] == pytest.approx(np.quantile(values[groups == g], p), abs=1e-12)
 
 
+def test_quantiles_after_a_missed_bracket_and_of_an_empty_column(spark):
+    values = np.random.default_rng(4).normal(size=3000)
+    df = spark.createDataFrame([(i % 2, float(v), None) for i, v in enumerate(values)], "g int, x double, y double")
+    specs = [("low", "x", 0.21), ("high", "x", 0.77), ("none", "y", 0.5)]
+    # A coarse sketch without any reach around it misses the ranks.
+    whole = exact_quantiles(df, specs, (), 0.05, bracket_width=0.0).first()
+    assert tuple(whole) == (pytest.approx(np.quantile(values, 0.21)), pytest.approx(np.quantile(values, 0.77)), None)
+    for r in exact_quantiles(df, specs, ["g"], 0.05, bracket_width=0.0).collect():
+        own = values[r["g"]::2]
+        assert tuple(r)[1:] == (pytest.approx(np.quantile(own, 0.21)), pytest.approx(np.quantile(own, 0.77)), None)
+
+
 def test_each_action_rule(spark):
     leader, mixed = presets.ARCH_PROFIT_LEADERS, presets.ARCH_MIXED
     high, moderate, caution = presets.BANDS
