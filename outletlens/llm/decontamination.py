@@ -92,7 +92,7 @@ class ItemMatcher:
             self.automaton.make_automaton()
         text = fold(text)
         found: dict[int, tuple[int, int, int]] = {}
-        done: dict[int, int] = {}
+        done: dict[int, list[tuple[int, int]]] = defaultdict(list)  # stretches compared with an item
         for last, (size, places) in self.automaton.iter(text):
             for i, offset in places:
                 item_id, pattern, budget, masks, backward = self.items[i]
@@ -102,11 +102,12 @@ class ItemMatcher:
                 if text.startswith(pattern, max(begin, 0)) and begin >= 0:
                     found[i] = (0, begin, begin + len(pattern))
                     continue
-                low, high = max(begin - budget, 0), begin + len(pattern) + budget
-                if budget == 0 or done.get(i, -1) >= high:
+                low, high = max(begin - budget, 0), min(begin + len(pattern) + budget, len(text))
+                if budget == 0 or any(a <= low and high <= b for a, b in done[i]):
                     continue
-                done[i] = high
-                high = min(high + budget, len(text))  # also covers the next pieces of the same match
+                # Wide enough for the other pieces of the same match. No later hit needs stretches that end before this one.
+                low, high = max(low - budget, 0), min(high + budget, len(text))
+                done[i] = [(a, b) for a, b in done[i] if b > last] + [(low, high)]
                 distance, end = best_match(masks, len(pattern), text[low:high])
                 if distance <= budget and distance < found.get(i, (budget + 1,))[0]:
                     end += low

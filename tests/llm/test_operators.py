@@ -214,6 +214,18 @@ def test_edited_benchmark_items_are_found(spark):
     assert found == {(0, 7): (0, 3, 3 + len(item)), (1, 7): (1, 3, 2 + len(item)), (6, 7): (0, 5000, 5000 + len(item))}
 
 
+def test_edited_item_that_repeats_a_piece_is_found():
+    draw = random.Random(4)
+    item = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=100))
+    item = item[:55] + item[:11] + item[66:]  # nine pieces; the first one comes again as the sixth
+    copy = list(item)
+    for i in (5, 16, 27, 38, 49):
+        copy[i] = "#"
+    text = "." * 200 + "".join(copy) + "." * 200
+    matcher = decontamination.ItemMatcher([(7, item)], decontamination.ERROR_RATE, decontamination.MIN_CHARS)
+    assert matcher.find(text) == [(7, 5, 200, 300)]
+
+
 def test_best_match_is_the_edit_distance():
     draw = random.Random(3)
     for _ in range(50):
