@@ -1,6 +1,6 @@
 """Extract the main text of web pages by the distribution of text over their blocks.
 
-Markup is stripped to one line per block of the page. Lines of page furniture (menus, footers, adverts, forms,
+Markup is stripped to one line per block of the page that has text. Lines of page furniture (menus, footers, adverts, forms,
 comments and the like, told by element, role, class or id) count as empty. The text lengths of the lines are
 summed over a sliding window: the sum surges where the main text begins and dives to zero where it ends.
 The stretch with most text between a surge and its dive is the article. A page that marks its article or main
@@ -64,7 +64,7 @@ def _is_furniture(tag: str, attrs: str, in_article: bool) -> bool:
 
 
 def page_lines(html: str) -> list[tuple[str, int]]:
-    """One line per block of the page: its text, and the number of the article it is in (0: none, -1: furniture)."""
+    """One line per block with text or furniture: its text, and the number of the article it is in (0: none, -1: furniture)."""
     lines: list[tuple[str, int]] = []
     parts: list[str] = []
     stack: list[tuple[str, bool, int]] = []  # tag, within furniture, article
@@ -73,7 +73,8 @@ def page_lines(html: str) -> list[tuple[str, int]]:
     def close_line() -> None:
         text = " ".join("".join(parts).split())
         parts.clear()
-        lines.append(("", -1) if skip else (text, article))
+        if skip or text:
+            lines.append(("", -1) if skip else (text, article))
 
     def pop(to: int) -> None:
         nonlocal skip, article

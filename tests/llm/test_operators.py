@@ -266,6 +266,13 @@ def test_main_text_leaves_out_page_furniture(tags):
     assert html_extraction.main_text(page) == "A & B\nFirst text goes on.\nSecond\nThird."
 
 
+def test_tables_and_sections_do_not_end_the_text():
+    page = """<div class="menu"><ul><li>Home<li>More</ul></div><div><div><p>Before the table.</p><div><table><tbody><tr><td>
+        One</td></tr></tbody></table></div><p>After it.</p><section><div><div><p>Deep.</p></div></div></section></div>
+        <section><div><p>The end.</p></div></section></div><footer>Us</footer>"""
+    assert html_extraction.main_text(page) == "Before the table.\nOne\nAfter it.\nDeep.\nThe end."
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", ""), (3, "u", "<nav>Menu"), (4, "u", "plain < text"), (5, "u", "<p>a</p")],
                                   "page_id long, url string, html string")
