@@ -2,9 +2,10 @@
 
 Markup is stripped to one line per block of the page that has text. Lines of page furniture (menus, footers, adverts, forms,
 comments and the like, told by element, role, class or id) count as empty. The text lengths of the lines are
-summed over a sliding window: the sum surges where the main text begins and dives to zero where it ends.
-The stretch with most text between a surge and its dive is the article. A page that marks its article or main
-element only has lines in there.
+summed over a sliding window: the sum surges where a stretch of text begins and dives to zero where it ends.
+The heaviest stretch is the core of the main text, and others that weigh enough beside it or hold paragraphs like it
+belong to it too. Article and main elements are evidence: their text weighs double, furniture in them doesn't end it,
+and a stretch ends where they do.
 """
 
 from __future__ import annotations
@@ -19,7 +20,10 @@ from pyspark.sql import functions as F
 
 from outletlens.llm import tables
 
-WINDOW = 4  # lines; gaps of fewer empty lines don't end the text
+WINDOW = 4  # lines; gaps of fewer empty lines don't end a stretch
+MARKED_WEIGHT = 2  # of text in an article or main element
+JOINED_SHARE = 0.2  # of the heaviest stretch's weight, from which another one belongs to the text
+PARAGRAPH = 80  # characters; shorter lines may be labels and links
 
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot
@@ -63,23 +67,23 @@ def _is_furniture(tag: str, attrs: str, in_article: bool) -> bool:
     return False
 
 
-def page_lines(html: str) -> list[tuple[str, int]]:
-    """One line per block with text or furniture: its text, and the number of the article it is in (0: none, -1: furniture)."""
-    lines: list[tuple[str, int]] = []
+def page_lines(html: str) -> list[tuple[str, bool]]:
+    """One line per block with text or furniture: its text (furniture: empty), and if it is in an article."""
+    lines: list[tuple[str, bool]] = []
     parts: list[str] = []
-    stack: list[tuple[str, bool, int]] = []  # tag, within furniture, article
-    articles, skip, article, at = 0, False, 0, 0
+    stack: list[tuple[str, bool, bool]] = []  # tag, within furniture, within an article
+    skip, article, at = False, False, 0
 
     def close_line() -> None:
         text = " ".join("".join(parts).split())
         parts.clear()
         if skip or text:
-            lines.append(("", -1) if skip else (text, article))
+            lines.append(("" if skip else text, article))
 
     def pop(to: int) -> None:
         nonlocal skip, article
         del stack[to:]
-        _, skip, article = stack[-1] if stack else ("", False, 0)
+        _, skip, article = stack[-1] if stack else ("", False, False)
 
     for m in _TOKEN.finditer(html):
         if m.start() > at and not skip:
@@ -110,11 +114,10 @@ def page_lines(html: str) -> list[tuple[str, int]]:
                 elif stack[i][0] in SCOPES:
                     break
         attrs = m["attrs"] or m["attrs2"] or ""
-        skip = skip or _is_furniture(tag, attrs, article > 0)
+        skip = skip or _is_furniture(tag, attrs, article)
         if not article and not skip and (tag in ("article", "main") or "articlebody" in attrs.lower()
                                          or re.search(r"role\s*=\s*[\"']?main", attrs, re.I)):
-            articles += 1
-            article = articles
+            article = True
         stack.append((tag, skip, article))
     if at < len(html) and not skip:
         parts.append(unescape(html[at:]))
@@ -122,28 +125,37 @@ def page_lines(html: str) -> list[tuple[str, int]]:
     return lines
 
 
+def _stretches(weights: list[int]) -> Iterator[tuple[int, int]]:
+    """Begin and end of each stretch over which the sum of ``WINDOW`` weights stays above zero."""
+    begin, window = None, sum(weights[:WINDOW])
+    for i in range(len(weights) + 1):  # window: the sum of weights i .. i + WINDOW - 1
+        if window and begin is None:
+            begin = i
+        if begin is not None and (not window or i == len(weights)):
+            yield begin, i
+            begin = None
+        if i < len(weights):
+            window += (weights[i + WINDOW] if i + WINDOW < len(weights) else 0) - weights[i]
+
+
 def main_text(html: str) -> str:
     """The main text of a page: its blocks in order, joined by newlines."""
     lines = page_lines(html)
-    sizes: dict[int, int] = {}
-    for text, article in lines:
-        sizes[article] = sizes.get(article, 0) + len(text)
-    marked = max((a for a in sizes if a > 0 and sizes[a]), key=lambda a: (sizes[a], -a), default=0)
-    if marked:
-        return "\n".join(text for text, article in lines if article == marked and text)
-    lengths = [len(text) for text, _ in lines]
-    best, begin, total = (0, 0, 0), None, 0
-    window = sum(lengths[:WINDOW])
-    for i in range(len(lengths) + 1):  # window: the sum of lines i .. i + WINDOW - 1
-        if window and begin is None:
-            begin, total = i, 0
-        if begin is not None and (not window or i == len(lengths)):
-            best = max(best, (total, -begin, i))
-            begin = None
-        if i < len(lengths):
-            total += lengths[i]
-            window += (lengths[i + WINDOW] if i + WINDOW < len(lengths) else 0) - lengths[i]
-    return "\n".join(text for text, _ in lines[-best[1]:best[2]] if text)
+    runs: list[tuple[int, bool]] = []  # where text in articles and other text take turns
+    for i, (text, article) in enumerate(lines):
+        if text and (not runs or article != runs[-1][1]):
+            runs.append((i, article))
+    if not runs:
+        return ""
+    found = []
+    for (a, marked), (b, _) in zip(runs, [*runs[1:], (len(lines), False)], strict=True):
+        # Furniture in an article weighs little, but more than nothing.
+        weights = [len(text) * MARKED_WEIGHT + 1 if article else len(text) for text, article in lines[a:b]]
+        found += [(sum(weights[i:j]), marked, a + i, a + j) for i, j in _stretches(weights)]
+    core = max(found, key=lambda s: (s[0], -s[2]))
+    joined = [(begin, end) for weight, marked, begin, end in found if weight >= JOINED_SHARE * core[0]
+              or marked == core[1] and any(len(text) >= PARAGRAPH for text, _ in lines[begin:end])]
+    return "\n".join(text for text, _ in lines[joined[0][0]:joined[-1][1]] if text)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

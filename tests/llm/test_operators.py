@@ -273,6 +273,15 @@ def test_tables_and_sections_do_not_end_the_text():
     assert html_extraction.main_text(page) == "Before the table.\nOne\nAfter it.\nDeep.\nThe end."
 
 
+def test_articles_are_evidence_for_the_main_text():
+    first, second = "The first part of the text. " * 9, "The second part goes on. " * 8
+    advert = "<div class='ad'><ul><li>Buy<li>this<li>now<li>or<li>never</ul></div>"
+    parts = f"<p>Home</p>{advert}<article><p>{first}{advert}<p>Aside.</article>{advert}<article><p>{second}</article><p>Us</p>"
+    assert html_extraction.main_text(parts) == f"{first.strip()}\nAside.\n{second.strip()}"
+    teasers = f"<article><h3>Read this</h3></article><div><p>{first}</p>{advert}<p>{second}</div><article>And that</article>"
+    assert html_extraction.main_text(teasers) == f"{first.strip()}\n{second.strip()}"
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", ""), (3, "u", "<nav>Menu"), (4, "u", "plain < text"), (5, "u", "<p>a</p")],
                                   "page_id long, url string, html string")
