@@ -141,7 +141,8 @@ class LanguageModel:
         length = np.diff(offsets)
         margins = np.array([np.add.reduceat(np.append(w[pairs] + w[triples], np.float32(0)), at[:-1], dtype=np.float64)
                             / np.maximum(length, 1) + w[-1] for w in self.machines]).reshape(-1, n)
-        letters = np.add.reduceat(np.append(_FOLD[spaced[1:]] != 32, False), at[:-1], dtype=np.int64)
+        folded = _FOLD[spaced[1:]]
+        letters = np.add.reduceat(np.append((folded >= ord("a")) & (folded <= ord("z")), False), at[:-1], dtype=np.int64)
         family, sure = self._vote(margins, self.between, len(self.families))
         out = np.full(n, UNDETERMINED, object)
         for f, langs in enumerate(self.families):
@@ -149,7 +150,7 @@ class LanguageModel:
             own = family == f
             out[own] = np.array(langs, object)[lang[own]]
             scores[own] = (score * sure)[own]
-        for i in np.flatnonzero(letters < 8):  # bytes above ASCII may be signs
+        for i in np.flatnonzero(letters == 0):  # bytes above ASCII may be signs
             if not any(c.isalpha() for c in bytes(raw[offsets[i]:offsets[i + 1]]).decode()):
                 out[i], scores[i] = UNDETERMINED, 0.0
         return out.tolist()

@@ -245,12 +245,14 @@ def test_languages_are_told_apart(spark):
              "fr": "le la les et des est une dans que pour pas sur", "es": "el los las que una es con por para y se del"}
     draw = random.Random(2)
     rows = [(i, " ".join(draw.choices(words[lang].split(), k=15)), lang) for i, lang in enumerate(list(words) * 60)]
-    docs = spark.createDataFrame([*rows, (900, None, "en"), (901, "12 !?", "en"), (902, "", None)],
+    signs = ["\u2026" * 3, "\U0001f600 \U0001f601", "\u2014" * 20, "\u0661\u0662\u0663\u0664\u0665"]  # dots, faces, dashes, digits
+    docs = spark.createDataFrame([*rows, (900, None, "en"), (901, "12 !?", "en"), (902, "", None),
+                                  *[(910 + i, text, "en") for i, text in enumerate(signs)]],
                                  "doc_id long, text string, lang string")
     found = by_id(language_id.identify_languages(docs, language_id.learn_languages(docs, F.col("doc_id") % 3 != 1)))
     held_out = [found[i]["lang_pred"] == lang for i, _, lang in rows if i % 3 == 1]
     assert sum(held_out) >= 0.97 * len(held_out)
-    assert [found[i]["lang_pred"] for i in (900, 901, 902)] == ["und"] * 3
+    assert [found[i]["lang_pred"] for i in (900, 901, 902, *range(910, 914))] == ["und"] * 7
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
