@@ -40,9 +40,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files and describe every document in them."""
+    """Write the token files in the order of training and describe every document in them.
+
+    The order is that of the rows in the Parquet table that ``docs`` reads: its files are numbered by their names.
+    """
     session.ship_package(spark)
-    return token_files.token_digests(docs, os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER))
+    file = F.col("_metadata.file_name")
+    row = F.struct(F.length(file).alias("digits"), file.alias("file"), F.col("_metadata.row_index").alias("index"))
+    return token_files.token_digests(docs.select("doc_id", "text", row.alias("row")),
+                                     os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER), order="row")
 
 
 STAGES = [

@@ -4,12 +4,13 @@ A token dataset is a folder with two Parquet tables:
 
 * ``dictionary``: one row with the zstandard dictionary (trained on serialised id arrays), its SHA-256 and the
   width of an id in bytes;
-* ``blocks``: documents in ascending doc_id order, packed in blocks of some megabytes. A block holds each document's ids
+* ``blocks``: documents in ascending doc_id order or another one, packed in blocks of some megabytes. A block holds each document's ids
   as a zstandard frame of its own, the offsets of the frames, the ids of its documents, and the hash of the
   dictionary that they need.
 
 The shared dictionary makes short documents small although each is compressed alone. To read one document, find its block
-by the minimum and maximum doc_id in the file's statistics, and decompress one slice.
+by the minimum and maximum doc_id in the file's statistics, and decompress one slice. In another order than
+that of doc_id, more blocks have to be looked at.
 """
 
 from __future__ import annotations
@@ -153,16 +154,19 @@ def train_dictionary(docs: DataFrame, tokenizer: str) -> tuple[bytes, int]:
     return bytes(row["data"]), row["id_bytes"]
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID,
+                      order: str = "doc_id") -> None:
     """Encode every text, add ``end_id`` to each document, and write a token dataset to the new folder ``path``.
 
-    A null or empty text is the end id alone. Rows that repeat a doc_id are documents of their own, next to each other; those
-    without doc_id come first. Other columns of ``docs`` are ignored.
+    A null or empty text is the end id alone. Documents are sorted by the column ``order``, nulls first. Rows that repeat a
+    doc_id are documents of their own, in the order of doc_id next to each other. Other columns of ``docs`` are ignored.
     """
     spark = docs.sparkSession
     spark.sparkContext.addFile(tokenizer_file)
     name = os.path.basename(tokenizer_file)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    place = F.col("doc_id").cast("long") if order == "doc_id" else F.col(order)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                       place.alias("place"))
     dictionary, id_bytes = train_dictionary(docs, name)
     digest = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(digest, bytearray(dictionary), id_bytes)], "sha256 string, data binary, id_bytes long") \
@@ -205,8 +209,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         if ids:
             yield block()
 
-    order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
-    docs.repartitionByRange(F.col("doc_id").asc_nulls_first()).sortWithinPartitions(*order).mapInArrow(
+    first = F.col("place").asc_nulls_first()
+    docs.repartitionByRange(first).sortWithinPartitions(first, F.xxhash64("text")).select("doc_id", "text").mapInArrow(
         encode, "part long, block long, part_start long, n_tokens long, first_doc long, last_doc long, dictionary string, "
                 "doc_ids array<long>, sizes array<long>, offsets array<long>, frames binary") \
         .write.option("compression", "none").parquet(f"{path}/blocks")
@@ -247,10 +251,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         .mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Write a token dataset to the shared folder and describe each document as read back from it."""
+def token_digests(docs: DataFrame, tokenizer_file: str, order: str = "doc_id") -> DataFrame:
+    """Write a token dataset, sorted by ``order``, to the shared folder and describe each document as read back from it."""
     path = session.new_run_dir(docs.sparkSession, "tokens")
-    write_token_files(docs, path, tokenizer_file)
+    write_token_files(docs, path, tokenizer_file, order=order)
     return read_token_files(docs.sparkSession, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

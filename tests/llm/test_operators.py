@@ -15,6 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
+from outletlens import session
 from outletlens.llm import (
     decontamination, fingerprints, html_extraction, language_id, line_dedup, lm_scoring, mixing, near_dedup, personal_data,
     token_files,
@@ -322,3 +324,11 @@ def test_sequence_takes_what_the_mix_says(docs):
     for r in mixing.mix_sources(twice).collect():
         planned[r["doc_id"]] += len(r["positions"])
     assert Counter(r["doc_id"] for r in mixing.curriculum(twice).collect()) == +planned
+
+
+def test_token_files_keep_the_order_of_training(spark, docs):
+    mixed = session.cut_lineage(mixing.curriculum(docs).repartitionByRange(5, F.col("doc_id") % 7).sortWithinPartitions("text"))
+    written = corpus_pipeline.write_tokens(spark, mixed, "").orderBy("start").collect()
+    assert [r["doc_id"] for r in written] == [r["doc_id"] for r in mixed.orderBy(
+        "_metadata.file_name", "_metadata.row_index").collect()]
+    assert [r["doc_id"] for r in written] != sorted(r["doc_id"] for r in written)
