@@ -17,9 +17,9 @@ from outletlens.llm import decontamination, language_id, mixing, near_dedup, tab
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without recognisable language, and fill in missing languages."""
+    """Drop documents without recognisable language, fill in missing languages and correct wrong ones."""
     session.ship_package(spark)
-    return language_id.with_known_language(docs, language_id.learn_languages(docs, F.lit(True)))
+    return language_id.with_known_language(docs, *language_id.learn_with_limits(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ the second closely related languages of the chosen family, which share so much t
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from itertools import combinations
 
@@ -39,6 +40,8 @@ FAMILIES = {
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 2_000  # labelled texts to learn from; accuracy is flat well before that
 BUCKETS = 1 << 16
+TELLING_CHARS = 50  # a shorter text may be clean and still have a low score
+LEAST_HELD_OUT = 100  # texts, to tell which scores are usual
 EPOCHS = 12
 PENALTY = 10.0
 
@@ -156,12 +159,12 @@ class LanguageModel:
         return out.tolist()
 
 
-def learn_languages(docs: DataFrame, learn: Column, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
-    """Fit a model on about ``per_language`` labelled texts of each language, chosen by a hash of doc_id."""
+def _examples(docs: DataFrame, learn: Column, per_language: int) -> dict[str, list[str]]:
+    """About ``per_language`` labelled texts of each language, chosen by a hash of doc_id."""
     labelled = docs.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
     share = {r["lang"]: min(1.0, per_language / r["count"]) for r in labelled.groupBy("lang").count().collect()}
     if not share:
-        return None
+        return {}
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
     shares = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])
     examples = defaultdict(list)
@@ -169,9 +172,45 @@ def learn_languages(docs: DataFrame, learn: Column, per_language: int = SAMPLE_P
     for row in sorted(rows, key=lambda r: (r["doc_id"] is None, r["doc_id"] or 0, r["text"])):
         if any(c.isalpha() for c in row["text"]):
             examples[row["lang"]].append(row["text"])
+    return examples
+
+
+def learn_languages(docs: DataFrame, learn: Column, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
+    """Fit a model on about ``per_language`` labelled texts of each language."""
+    examples = _examples(docs, learn, per_language)
     return LanguageModel(examples) if examples else None
 
 
+def learn_with_limits(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[LanguageModel | None, float, float]:
+    """A model, the score that clean text reaches, and the score from which a prediction outweighs a label.
+
+    Each third of the labelled texts is held out from a model of the others. Of the texts whose label is confirmed so, all
+    reach the first score, and 99 in 100 the second. The model returned doesn't learn from labels that are outweighed. With
+    fewer than ``LEAST_HELD_OUT`` confirmed texts, no score is too low and none outweighs a label.
+    """
+    examples = _examples(docs, F.lit(True), per_language)
+    if not examples:
+        return None, 0.0, math.inf
+    confirmed, doubtful = [], []
+    for part in range(3):
+        rest = {lang: [t for i, t in enumerate(texts) if i % 3 != part] for lang, texts in examples.items()}
+        model = LanguageModel({lang: texts for lang, texts in rest.items() if texts})
+        for lang, texts in examples.items():
+            if not rest[lang]:  # nothing to confirm the label with
+                continue
+            for i, guess, score in zip(range(part, len(texts), 3), *model.predict(pa.array(texts[part::3], pa.string()))):
+                if guess == lang:
+                    confirmed.append(score)
+                else:
+                    doubtful.append((lang, i, score))
+    if len(confirmed) < LEAST_HELD_OUT:
+        return LanguageModel(examples), 0.0, math.inf
+    confident = float(np.quantile(confirmed, 0.01))
+    wrong = {(lang, i) for lang, i, score in doubtful if score >= confident}
+    kept = {lang: [t for i, t in enumerate(texts) if (lang, i) not in wrong] for lang, texts in examples.items()}
+    return LanguageModel({lang: texts for lang, texts in kept.items() if texts}), float(min(confirmed)), confident
+
+
 def language_of(spark: SparkSession, text: Column, model: LanguageModel | None) -> Column:
     """The predicted language and score of a text, as a struct with lang_pred and score."""
     shared = spark.sparkContext.broadcast(model)  # bounded by the number of languages
@@ -196,12 +235,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), found.alias("found")).select("doc_id", "found.*")
 
 
-def with_known_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """The rows of ``docs`` whose language can be told, with all their columns; a missing ``lang`` is filled in."""
+def with_known_language(docs: DataFrame, model: LanguageModel | None, lowest: float = 0.0,
+                        confident: float = math.inf) -> DataFrame:
+    """The rows of ``docs`` whose language can be told with all their columns.
+
+    Texts of ``TELLING_CHARS`` characters or more need a score of ``lowest`` at least.
+    The prediction fills in a missing ``lang``, and replaces another one if its score is ``confident`` or higher.
+    """
     found = docs.select(F.struct("*").alias("row"), language_of(docs.sparkSession, F.col("text"), model).alias("found")) \
-        .where(F.col("found.lang_pred") != UNDETERMINED)
-    return found.select(*[F.coalesce("row.lang", "found.lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c)
-                          for c in docs.columns])
+        .where((F.col("found.lang_pred") != UNDETERMINED) & (
+            (F.col("found.score") >= lowest) | (F.char_length("row.text") < TELLING_CHARS)))
+    lang = F.when(F.col("row.lang").isNull() | (F.col("found.score") >= confident), F.col("found.lang_pred")) \
+        .otherwise(F.col("row.lang"))
+    return found.select(*[lang.alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

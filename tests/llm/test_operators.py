@@ -258,6 +258,19 @@ def test_languages_are_told_apart(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_wrong_labels_and_unknown_languages(spark):
+    # Made-up sentences of common words; one has a wrong label, and one is in a language that no other has.
+    words = {"en": "the and of to in is that it was for on with", "de": "der die und das ist nicht ein zu mit auf den von"}
+    draw = random.Random(2)
+    rows = [(i, " ".join(draw.choices(words[lang].split(), k=40)), lang) for i, lang in enumerate(list(words) * 200)]
+    odd = [(900, " ".join(words["en"].split() * 4), "de"), (901, "это предложение на другом языке " * 5, None),
+           (902, " ".join(words["de"].split() * 4), None)]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r["lang"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert (found[900], found.get(901), found[902]) == ("en", None, "de")
+    assert sum(found.get(i) == lang for i, _, lang in rows) >= 0.99 * len(rows)
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var x = "</p>";</script></head><body>{before}
 <div class="site-menu"><ul><li>Home<li>More</ul></div>{open}<h1>A &amp; B</h1><p><b>First   text
 goes on.<br><p>Second<div class="ad">Buy</div><p>Third.</p>{close}<section id="comments"><p>Nice!</p></section>
