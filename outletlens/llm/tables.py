@@ -1,4 +1,4 @@
-"""Readers of the corpus tables: documents, web pages and benchmark items."""
+"""Readers of the corpus tables: documents, web pages, benchmark items and embeddings."""
 
 from __future__ import annotations
 
@@ -23,6 +23,11 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "benchmark")
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of texts: vec_id, embedding, label."""
+    return _read(spark, data_dir, "embeddings")
+
+
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     session.ship_package(spark)
     return read_table(spark, data_dir, name)

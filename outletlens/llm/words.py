@@ -21,8 +21,8 @@ _BYTE_VALUES = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np
 _BYTE_VALUES[ord("A"):ord("Z") + 1] = _BYTE_VALUES[ord("a"):ord("z") + 1]
 _BYTE_VALUES[list(SPACES)] = 0
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[list(SPACES)] = True
+IS_SPACE = np.zeros(256, bool)
+IS_SPACE[list(SPACES)] = True
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -59,7 +59,7 @@ def row_chunks(offsets: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[i
 def _hash_chunk(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(raw):
         return np.zeros(0, np.uint64), np.zeros(len(offsets) - 1, np.int64)
-    space = _IS_SPACE[raw]
+    space = IS_SPACE[raw]
     begins = np.empty(len(raw), bool)
     begins[0] = True
     begins[1:] = space[:-1]
