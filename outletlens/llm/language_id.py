@@ -8,7 +8,6 @@ the second closely related languages of the chosen family, which share so much t
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from itertools import combinations
 
@@ -40,8 +39,8 @@ FAMILIES = {
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 2_000  # labelled texts to learn from; accuracy is flat well before that
 BUCKETS = 1 << 16
-TELLING_CHARS = 50  # a shorter text may be clean and still have a low score
-LEAST_HELD_OUT = 100  # texts, to tell which scores are usual
+FEW_JUDGED = 50  # texts; a limit learned from so many counts half
+CONFIDENT_SCORE = 0.9  # from which a prediction outweighs a label
 EPOCHS = 12
 PENALTY = 10.0
 
@@ -181,34 +180,29 @@ def learn_languages(docs: DataFrame, learn: Column, per_language: int = SAMPLE_P
     return LanguageModel(examples) if examples else None
 
 
-def learn_with_limits(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[LanguageModel | None, float, float]:
-    """A model, the score that clean text reaches, and the score from which a prediction outweighs a label.
+def learn_from_sound_labels(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
+                            confident: float = CONFIDENT_SCORE) -> tuple[LanguageModel | None, float]:
+    """A model that learns from labels which other texts don't contradict, and the score below which a text is in none of its languages.
 
-    Each third of the labelled texts is held out from a model of the others. Of the texts whose label is confirmed so, all
-    reach the first score, and 99 in 100 the second. The model returned doesn't learn from labels that are outweighed. With
-    fewer than ``LEAST_HELD_OUT`` confirmed texts, no score is too low and none outweighs a label.
+    Each third of the labelled texts is judged by a model of the other two. A label that this model contradicts with a score of
+    ``confident`` is not learned from. All texts whose label it confirms reach the limit, which is lower the fewer they are.
     """
     examples = _examples(docs, F.lit(True), per_language)
-    if not examples:
-        return None, 0.0, math.inf
-    confirmed, doubtful = [], []
+    sound: dict[str, list[str]] = {lang: [] for lang in examples}
+    confirmed = []
     for part in range(3):
         rest = {lang: [t for i, t in enumerate(texts) if i % 3 != part] for lang, texts in examples.items()}
         model = LanguageModel({lang: texts for lang, texts in rest.items() if texts})
         for lang, texts in examples.items():
-            if not rest[lang]:  # nothing to confirm the label with
-                continue
-            for i, guess, score in zip(range(part, len(texts), 3), *model.predict(pa.array(texts[part::3], pa.string()))):
+            judged = texts[part::3]
+            for text, guess, score in zip(judged, *model.predict(pa.array(judged, pa.string())), strict=True):
                 if guess == lang:
                     confirmed.append(score)
-                else:
-                    doubtful.append((lang, i, score))
-    if len(confirmed) < LEAST_HELD_OUT:
-        return LanguageModel(examples), 0.0, math.inf
-    confident = float(np.quantile(confirmed, 0.01))
-    wrong = {(lang, i) for lang, i, score in doubtful if score >= confident}
-    kept = {lang: [t for i, t in enumerate(texts) if (lang, i) not in wrong] for lang, texts in examples.items()}
-    return LanguageModel({lang: texts for lang, texts in kept.items() if texts}), float(min(confirmed)), confident
+                if guess == lang or score < confident or not rest[lang]:  # nothing else can confirm a language's only texts
+                    sound[lang].append(text)
+    sound = {lang: texts for lang, texts in sound.items() if texts}
+    lowest = float(min(confirmed, default=0.0)) * len(confirmed) / (len(confirmed) + FEW_JUDGED)
+    return LanguageModel(sound) if sound else None, lowest
 
 
 def language_of(spark: SparkSession, text: Column, model: LanguageModel | None) -> Column:
@@ -235,16 +229,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), found.alias("found")).select("doc_id", "found.*")
 
 
-def with_known_language(docs: DataFrame, model: LanguageModel | None, lowest: float = 0.0,
-                        confident: float = math.inf) -> DataFrame:
-    """The rows of ``docs`` whose language can be told with all their columns.
+def with_known_language(docs: DataFrame, model: LanguageModel | None, lowest: float,
+                        confident: float = CONFIDENT_SCORE) -> DataFrame:
+    """The rows of ``docs`` whose text reaches the score ``lowest`` in some language, with all their columns.
 
-    Texts of ``TELLING_CHARS`` characters or more need a score of ``lowest`` at least.
     The prediction fills in a missing ``lang``, and replaces another one if its score is ``confident`` or higher.
     """
     found = docs.select(F.struct("*").alias("row"), language_of(docs.sparkSession, F.col("text"), model).alias("found")) \
-        .where((F.col("found.lang_pred") != UNDETERMINED) & (
-            (F.col("found.score") >= lowest) | (F.char_length("row.text") < TELLING_CHARS)))
+        .where((F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= lowest))
     lang = F.when(F.col("row.lang").isNull() | (F.col("found.score") >= confident), F.col("found.lang_pred")) \
         .otherwise(F.col("row.lang"))
     return found.select(*[lang.alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])

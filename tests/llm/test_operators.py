@@ -11,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,7 +25,7 @@ from outletlens.llm import (
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, key string, block string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-ODD = [None, "", " ", "\n", "one", "One", "a  b\n\n", "x y é\U0001f600", "la " * 3000, "tail\r\n\tend "]
+ODD = [None, "", " ", "\n", "end <|endoftext|>", "one", "One", "a  b\n\n", "x y é\U0001f600", "la " * 3000, "tail\r\n\tend "]
 
 
 def lower(text: str) -> str:
@@ -205,6 +206,21 @@ def test_token_files_give_back_what_the_tokenizer_makes(spark, docs, rows, tmp_p
         start += len(ids)
 
 
+@pytest.mark.parametrize("plain_text", [False, True])
+def test_pieces_encode_like_whole_texts(monkeypatch, plain_text):
+    monkeypatch.setattr(token_files, "CACHE_PIECES", 500)
+    monkeypatch.setattr(token_files, "RUN_BYTES", 2000)
+    parts = ["a", "B", "é", "ß", "×", "'s", "'", "'ll", " ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\u2009",
+             "\u3000", ".", ",", "!?", "5", "42", "漢", "\U0001f600", "…", "’", "²", "½", "<|endoftext|>", "ñ", "\x00", "long" * 20]
+    draw = random.Random(1)
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(5000)]
+    file = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)
+    tokenizer = Tokenizer.from_file(file)
+    tokenizer.encode_special_tokens = plain_text
+    expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in token_files.Encoder(file, plain_text).encode(pa.array(texts))] == expected
+
+
 def test_edited_benchmark_items_are_found(spark):
     item = "which of these rivers is the longest one in the whole northern half of the country"
     texts = [f"so {item} is asked", f"so {item.replace('longest', 'longst').upper()}\nhere", "which of these rivers is short",
