@@ -19,7 +19,7 @@ from outletlens.llm import decontamination, language_id, mixing, near_dedup, tab
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without recognisable language, fill in missing languages and correct wrong ones."""
     session.ship_package(spark)
-    return language_id.with_known_language(docs, *language_id.learn_with_limits(docs))
+    return language_id.with_known_language(docs, *language_id.learn_from_sound_labels(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,13 +42,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token files in the order of training and describe every document in them.
 
-    The order is that of the rows in the Parquet table that ``docs`` reads: its files are numbered by their names.
+    Marks such as an end token within a text stay ordinary text. The order is that of the rows in the Parquet table that ``docs`` reads: its files are numbered by their names.
     """
     session.ship_package(spark)
     file = F.col("_metadata.file_name")
     row = F.struct(F.length(file).alias("digits"), file.alias("file"), F.col("_metadata.row_index").alias("index"))
     return token_files.token_digests(docs.select("doc_id", "text", row.alias("row")),
-                                     os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER), order="row")
+                                     os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER), order="row",
+                                     plain_text=True)
 
 
 STAGES = [
