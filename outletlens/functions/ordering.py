@@ -8,6 +8,7 @@
   range-partitioned and sorted within partitions; each row's position is its
   partition's offset plus its index inside the partition. Only one count per
   partition reaches the driver.
+* ``mean_ranks`` ranks the distinct values of each group in the same way; rows with equal values share a rank.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from outletlens import session
+
 Order = Sequence[tuple[str, bool]]  # (column, ascending)
 
 
@@ -52,3 +55,19 @@ def global_positions(df: DataFrame, order: Order, position_col: str = "position"
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("__pid") + 1)
     local_index = F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33)
     return ordered.withColumn(position_col, offset + local_index + F.lit(1)).drop("__pid", "__mid")
+
+
+def mean_ranks(df: DataFrame, group_cols: Sequence[str], value: str, rank_col: str) -> DataFrame:
+    """The distinct values of each group with the mean rank of their rows: ``group_cols``, ``value`` and ``rank_col``.
+
+    Ranks run on from one group to the next, so only their differences within a group mean something.
+    """
+    order = [*group_cols, value]
+    counts = df.groupBy(*order).agg(F.count(F.lit(1)).alias("rows"))
+    counts = session.cut_lineage(counts.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
+    parts = counts.groupBy("part").agg(F.sum("rows").alias("n"))  # one row per partition
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("part", F.coalesce(F.sum("n").over(before.orderBy("part")), F.lit(0)).alias("ahead"))
+    inside = F.coalesce(F.sum("rows").over(before.partitionBy("part").orderBy(*order)), F.lit(0))
+    return counts.withColumn("inside", inside).join(F.broadcast(offsets), "part") \
+        .select(*order, (F.col("ahead") + F.col("inside") + (F.col("rows") + 1) / 2).alias(rank_col))

@@ -20,12 +20,19 @@ def _sum_in_order(cols: list[str]) -> Column:
     return total
 
 
-def operating_kpis(cleaned: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
+def quality_statistics(featured: DataFrame) -> dict[str, float | None]:
+    """Mean and deviation behind ``revenue_quality_score``, from a table that has the KPIs."""
+    x = F.col("aov") * F.col("total_net_profit")
+    return featured.agg(F.avg(x).alias("mean"), F.stddev_pop(x).alias("sd")).first().asDict()
+
+
+def operating_kpis(cleaned: DataFrame, group_cols: list[str] | None = None,
+                   frozen: dict[str, float | None] | None = None) -> DataFrame:
     """Add the KPIs to every cleaned row.
 
     ``revenue_quality_score`` needs the population mean and deviation of
     ``aov * total_net_profit`` over the whole table (or over each group of
-    ``group_cols``); they come from one partially aggregated pass.
+    ``group_cols``); they come from one partially aggregated pass, or from another table as ``frozen``.
     """
     revenue = ["instorerevenue", "ubereatsrevenue", "doordashrevenue", "selfdeliveryrevenue"]
     profit = ["instorenetprofit", "ubereatsnetprofit", "doordashnetprofit", "selfdeliverynetprofit"]
@@ -56,7 +63,7 @@ def operating_kpis(cleaned: DataFrame, group_cols: list[str] | None = None) -> D
         mean_c, sd_c = F.col("__rq_mean"), F.col("__rq_sd")
         quality = F.when(sd_c == 0, F.when(x.isNotNull(), F.lit(0.0))).otherwise((x - mean_c) / sd_c)
     else:
-        stats = with_totals.agg(F.avg(x).alias("mean"), F.stddev_pop(x).alias("sd")).collect()[0]
+        stats = frozen or quality_statistics(with_totals)
         mean, sd = stats["mean"], stats["sd"]
         if mean is None:
             quality = F.lit(None).cast("double")

@@ -22,9 +22,10 @@ TYPES = {
     "line_no": "int", "cluster": "int", "fitted_at": "timestamp", "view_id": "bigint", "created_at": "timestamp",
     "header_id": "bigint", "position": "int",
 }
-# Nulls and empty texts stay apart, and the spaces around a text are kept.
-CSV_OPTIONS = {"header": "true", "nullValue": "\\N", "escape": '"',
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# A null is an empty field and an empty text is "", so that both survive, as do line breaks and spaces around a text.
+_CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_WRITING = _CSV | {"nullValue": "", "emptyValue": '""'}
+CSV_READING = _CSV | {"nullValue": "\0null\0", "emptyValue": "", "multiLine": "true", "lineSep": "\n"}
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
@@ -36,15 +37,26 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
     return None
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A table kept as CSV: measures stay text, keys and times get their types."""
-    text = spark.read.options(**CSV_OPTIONS).csv(path)
-    return text.select(*[F.col(c).cast(TYPES.get(c, "string")).alias(c) for c in text.columns])
+def read_csv(spark: SparkSession, path: str, types: dict[str, str] | None = None) -> DataFrame:
+    """A table kept as CSV: columns get their types by name, and the rest stay text.
+
+    Texts may hold line breaks, so one task reads one file.
+    """
+    text = spark.read.options(**CSV_READING).csv(path)
+    types = TYPES if types is None else types
+    return text.select(*[F.col(c).cast(types.get(c, "string")).alias(c) for c in text.columns])
+
+
+def read_exports(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """All CSV exports below a folder as one table. Columns count by their position, whatever each file's header says."""
+    text = spark.read.options(**CSV_READING).option("recursiveFileLookup", "true") \
+        .schema(", ".join(f"{c} string" for c in columns)).csv(path)
+    return text.select(*[F.col(c).cast(TYPES.get(c, "string")).alias(c) for c in columns])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a flat table as CSV files that ``read_csv`` reads back unchanged."""
-    df.write.options(**CSV_OPTIONS).csv(path)
+    df.write.options(**CSV_WRITING).csv(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
