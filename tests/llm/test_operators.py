@@ -315,6 +315,30 @@ def test_articles_are_evidence_for_the_main_text():
     assert html_extraction.main_text(teasers) == f"{first.strip()}\n{second.strip()}"
 
 
+BODY = "This paragraph tells readers what happened, and it is long enough to count as text. " * 3
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='page has-sidebar'>{}</div>", "<article class='no-sidebar has-comments'>{}</article>",
+    "<form action='/page' id='aspnet'><div>{}</div></form>", "<body><div id='search-results'>{}</div></body>",
+    "<html><body>{}</body></html>"])
+def test_wrappers_named_after_furniture_keep_their_text(page):
+    advert = "<div class='ad-banner'><ul><li>Buy<li>this<li>now<li>or<li>never</ul></div>"
+    inside = f"<h1>A title</h1>{advert}<p>{BODY}</p><p class='related-work'>Others did it too.</p><table class='share-price-table'><tr>" \
+             f"<td>12 euros</td></tr></table><p>{BODY}</p>{advert}<p>The end.</p>"
+    menu = "<div class='site-menu'><ul><li>Home<li>More</ul></div><form class='search-box'>Search <input></form>"
+    around = page.format(menu + inside + "<div id='comments'><p>I liked that a lot.</p></div>")
+    assert html_extraction.main_text(around).split("\n") == [
+        "A title", BODY.strip(), "Others did it too.", "12 euros", BODY.strip(), "The end."]
+
+
+def test_pages_with_odd_rows(spark):
+    pages = spark.createDataFrame([(None, None, "<p>Text.</p>", "clash"), (1, "u", "<p>Text.</p>", "clash"), (1, "u", "<p>Text.</p>", "clash")],
+                                  "page_id long, url string, html string, text string")
+    assert [r["text"] for r in html_extraction.extract_main_text(pages).collect()] == ["Text."] * 3
+    assert html_extraction.extract_main_text(pages.where("false")).count() == 0
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", ""), (3, "u", "<nav>Menu"), (4, "u", "plain < text"), (5, "u", "<p>a</p")],
                                   "page_id long, url string, html string")
