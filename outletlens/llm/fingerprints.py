@@ -6,8 +6,10 @@ adding or subtracting its vector, without the rest of the text. A vector has
 
 * a one, so that the sum counts paragraphs,
 * two 60-bit hashes, which decide whether two documents are equal,
-* 64 lanes of 14 bits, of which a paragraph sets one. Lanes that differ between two fingerprints tell how many
-  paragraphs do. Four lanes share a number, each with a spare bit that takes the carry.
+* 128 lanes of 6 bits, of which a paragraph sets one. Lanes that differ between two fingerprints tell how many
+  paragraphs do. Eight lanes share a number, each with a spare bit that takes the carry.
+* four more levels of such lanes, for every 4th, 16th, 64th and 256th paragraph by hash. They tell how much
+  long texts differ, whose first lanes all do.
 
 Only DataFrame functions are used.
 """
@@ -20,8 +22,10 @@ from pyspark.sql import functions as F
 from outletlens.llm import tables
 
 WIDE = (1 << 60) - 1
-GROUPS, SLOTS, SLOT_BITS = 16, 4, 15
+GROUPS, SLOTS, SLOT_BITS = 16, 8, 7
 LANES = GROUPS * SLOTS
+LEVELS = 5
+LEAST_SAME = 10  # lanes of a level that tell how many paragraphs differ
 _SLOT = (1 << SLOT_BITS - 1) - 1
 _VALUES = sum(_SLOT << SLOT_BITS * i for i in range(SLOTS))
 _SPARE = sum(_SLOT + 1 << SLOT_BITS * i for i in range(SLOTS))
@@ -31,24 +35,26 @@ MAX_RANGES = 100_000
 
 def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the fingerprint of a text column: an array of the count, two wide sums, and the lanes by fours."""
-    hashes = f"{name}_hashes"
-    rows = rows.withColumn(hashes, F.transform(F.split(text, "\n"), lambda p: F.xxhash64(p)))
+    hashes = [f"{name}_hashes_{level}" for level in range(LEVELS)]
+    rows = rows.withColumn(hashes[0], F.transform(F.split(text, "\n"), lambda p: F.xxhash64(p)))
+    for level in range(1, LEVELS):  # two more bits of the hash have to be zero
+        rows = rows.withColumn(hashes[level], F.filter(hashes[level - 1], lambda h: h.bitwiseAND(3 << 30 + 2 * level) == 0))
     zero = F.lit(0).cast("long")
 
     def wide(value) -> Column:
-        return F.aggregate(hashes, zero, lambda a, h: (a + value(h).bitwiseAND(WIDE)).bitwiseAND(WIDE))
+        return F.aggregate(hashes[0], zero, lambda a, h: (a + value(h).bitwiseAND(WIDE)).bitwiseAND(WIDE))
 
-    def lanes(group: int) -> Column:
+    def lanes(level: int, group: int) -> Column:
         def value(h: Column) -> Column:
-            slot = F.shiftrightunsigned(h, 58).bitwiseAND(SLOTS - 1)
-            return h.bitwiseAND(_SLOT) * F.when(slot == 0, 1).when(slot == 1, 1 << SLOT_BITS).when(
-                slot == 2, 1 << 2 * SLOT_BITS).otherwise(1 << 3 * SLOT_BITS)
+            slot = F.shiftrightunsigned(h, 57).bitwiseAND(SLOTS - 1)
+            return F.call_function("shiftleft", h.bitwiseAND(_SLOT), (slot * SLOT_BITS).cast("int"))
 
-        return F.aggregate(hashes, zero, lambda a, h: F.when(
+        return F.aggregate(hashes[level], zero, lambda a, h: F.when(
             F.shiftrightunsigned(h, 60) == group, (a + value(h)).bitwiseAND(_VALUES)).otherwise(a))
 
-    parts = [F.size(hashes).cast("long"), wide(lambda h: h), wide(lambda h: F.xxhash64(h)), *map(lanes, range(GROUPS))]
-    return rows.withColumn(name, F.array(*parts)).drop(hashes)
+    parts = [F.size(hashes[0]).cast("long"), wide(lambda h: h), wide(lambda h: F.xxhash64(h)),
+             *[lanes(level, group) for level in range(LEVELS) for group in range(GROUPS)]]
+    return rows.withColumn(name, F.array(*parts)).drop(*hashes)
 
 
 def _pairs(one: Column, other: Column) -> Column:
@@ -71,15 +77,29 @@ def subtract(one: Column, other: Column) -> Column:
 def likeness(one: Column, other: Column) -> Column:
     """Share of paragraphs that two documents have in common, 0 to 1; 1 only for equal fingerprints.
 
-    If d paragraphs differ, a lane stays equal with probability exp(-d / lanes).
+    If d paragraphs of a level differ, a lane stays equal with probability exp(-d / lanes). Levels with enough equal lanes
+    count by how exact they are: fewer paragraphs tell less, and so do lanes of which most differ.
+    The standard error is about a tenth of the share that differs.
     """
-    differences = F.zip_with(F.slice(one, 4, GROUPS), F.slice(other, 4, GROUPS), lambda a, b: a.bitwiseXOR(b))
-    same = F.aggregate(differences, F.lit(0), lambda n, x: n + sum(
-        F.when(x.bitwiseAND(_SLOT << SLOT_BITS * i) == 0, 1).otherwise(0) for i in range(SLOTS)))
-    share = F.transform(F.array(same), lambda n: F.when(n == 0, 0.0).otherwise(F.least(F.greatest(
-        1 - F.greatest(-LANES * F.log(F.greatest(n, F.lit(1)) / LANES), F.lit(1.0)) / (one[0] + other[0]), F.lit(0.0)),
-        F.lit(0.999))))
-    return F.when(one == other, 1.0).otherwise(share[0])
+    def same(level: int) -> Column:
+        first = 4 + level * GROUPS
+        differences = F.zip_with(F.slice(one, first, GROUPS), F.slice(other, first, GROUPS), lambda a, b: a.bitwiseXOR(b))
+        return F.aggregate(differences, F.lit(0), lambda n, x: n + sum(
+            F.when(x.bitwiseAND(_SLOT << SLOT_BITS * i) == 0, 1).otherwise(0) for i in range(SLOTS)))
+
+    def estimate(n: Column, level: Column) -> Column:
+        chance = 1 / (_SLOT + 1)  # of equal sums in a lane where paragraphs differ
+        load, scale = -F.log((n / LANES - chance) / (1 - chance)), F.pow(F.lit(4.0), level)
+        variance = (F.exp(load) - load - 1) / (load * load * LANES) + (1 - 1 / scale) / (load * LANES)
+        return F.when((n >= LEAST_SAME) & (n < LANES), F.struct((1 / variance).alias("weight"), (load * LANES * scale).alias("d")))
+
+    known = F.filter(F.transform(F.array(*map(same, range(LEVELS))), estimate), lambda x: x.isNotNull())
+    zero = F.struct(F.lit(0.0).alias("weight"), F.lit(0.0).alias("sum"))
+    differing = F.aggregate(known, zero, lambda a, x: F.struct(
+        (a["weight"] + x["weight"]).alias("weight"), (a["sum"] + x["weight"] * x["d"]).alias("sum")),
+        lambda a: F.try_divide(a["sum"], a["weight"]))  # null if no level tells
+    share = 1 - F.greatest(F.coalesce(differing, one[0] + other[0]), F.lit(1.0)) / (one[0] + other[0])
+    return F.when(one == other, 1.0).otherwise(F.least(F.greatest(share, F.lit(0.0)), F.lit(0.999)))
 
 
 def to_text(value: Column) -> Column:

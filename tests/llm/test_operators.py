@@ -186,6 +186,23 @@ def test_fingerprints_add_up_and_tell_edits(spark, docs, rows):
     assert tuple(sums) == (True, True)
 
 
+def test_likeness_is_near_the_true_share(spark):
+    rows = []
+    for n in (10, 60, 300, 1000, 10_000):
+        for share in (0.0, 0.5, 0.8, 0.95):
+            for copy in range(4):
+                one = [f"{n} {share} {copy} paragraph {i}" for i in range(n)]
+                other = [*one[:round(n * share)], *[f"other {copy} {share} {i}" for i in range(n - round(n * share))]]
+                rows.append((n, round(n * share) / n, "\n".join(one), "\n".join(other)))
+    texts = spark.createDataFrame(rows, "n long, share double, one string, other string").repartition(8)
+    for c in ("one", "other"):
+        texts = fingerprints.with_fingerprint(texts, c, f"{c}_print")
+    found = texts.select("n", "share", fingerprints.likeness(F.col("one_print"), F.col("other_print")).alias("likeness")).toPandas()
+    errors = (found["likeness"] - found["share"]).abs()
+    assert errors.groupby([found["n"], found["share"]]).mean().max() <= 0.1
+    assert errors[found["share"] >= 0.5].max() <= 0.15
+
+
 def test_next_document_with_uneven_ids(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "DOCUMENTS_PER_RANGE", 10)
     ids = [None, -(1 << 63), *range(100), *range(5000, 5100, 7), (1 << 63) - 1]
