@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from outletlens.operators import backtest, cleaning, harmonize, neighbors
+from outletlens.operators import backtest, cleaning, harmonize, metrics, neighbors, portfolio
 from outletlens.plans import comparisons
 from outletlens.plans.stages import PortfolioRun
 from outletlens.sources import tables
@@ -122,3 +122,25 @@ def test_csv_tables_keep_every_text(spark, tmp_path):
     table = spark.createDataFrame([(i, t, t) for i, t in enumerate(TEXTS)], "batch_id long, text string, other string")
     tables.write_csv(table, f"file://{tmp_path}/t.csv")
     assert sorted(map(str, tables.read_csv(spark, f"file://{tmp_path}/t.csv").collect())) == sorted(map(str, table.collect()))
+
+
+def test_outlets_to_pick_from(spark):
+    rows = [(3, "Bistro", 70.0), (1, None, 70.0), (2, "Café", 80.5), (4, "Last", None)]
+    final = spark.createDataFrame(rows, "restaurantid long, restaurantname string, gpi_score double").withColumns(
+        {c: F.concat(F.lit(c), "restaurantid") for c in ("gpi_band", "cluster_label_name", "strategy_recommendation",
+                                                         "recommendation_reason")})
+    found = {r["restaurantid"]: r for r in portfolio.outlet_detail(final).collect()}
+    assert {i: (r["choice_order"], r["display_name"]) for i, r in found.items()} \
+        == {2: (1, "Café (2)"), 1: (2, " (1)"), 3: (3, "Bistro (3)"), 4: (4, "Last (4)")}
+    assert all(r["gpi_band"] == f"gpi_band{i}" for i, r in found.items())
+
+
+def test_centroid_shift_leaves_noise_out_of_its_own_side(spark):
+    places = {1: 0.0, 2: 2.0, 3: 10.0, 4: 14.0, 5: 100.0, 6: 500.0}
+    matrix = spark.createDataFrame([(i, [x, 0.0]) for i, x in places.items()], "restaurantid long, features array<double>")
+    labels = {"a": {1: 0, 2: 0, 3: 1, 4: 1, 5: -1}, "b": {1: 7, 2: 7, 3: 5, 4: 5, 5: 5, 6: 5}}  # 6 lacks a label in one
+    rows = spark.createDataFrame([(i, name, c) for name, own in labels.items() for i, c in own.items()],
+                                 "restaurantid long, labelling string, cluster int")
+    shift = metrics.centroid_shift(metrics.make_points(matrix, rows, ["a", "b"]), ["a", "b"])
+    # Centroids 1 and 12 against 1 and (10 + 14 + 100) / 3.
+    assert shift["matched_pairs"].tolist() == [2] and shift["centroid_shift"][0] == pytest.approx((124 / 3 - 12) / 2)
