@@ -3,7 +3,7 @@
 An item with an error budget of k edits is split into k + 1 pieces. Wherever the item occurs with at most k
 edits, one piece occurs unchanged (the pigeonhole principle), so one Aho-Corasick pass over a document
 finds every place worth a look. There, Myers' bit-parallel algorithm computes the edit distance of the whole
-item to the best matching stretch of text.
+item to the best matching stretch of text. Short items allow no edits and count only as whole words.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from outletlens.llm import tables
 from outletlens.session import cut_lineage
 
 ERROR_RATE = 0.08
-MIN_CHARS = 20
+SHORT_CHARS = 20  # shorter items are found only unchanged and as whole words
 ITEM_BLOCK_BYTES = 8 << 20  # items searched in one pass; more items take more passes
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz     ")
 
@@ -56,6 +56,12 @@ def best_match(masks: dict[str, int], length: int, text: str) -> tuple[int, int]
     return best, end
 
 
+def _whole_words(text: str, begin: int, end: int) -> bool:
+    """Whether no word of the text goes on beyond the stretch."""
+    return not (begin > 0 and text[begin - 1].isalnum() and text[begin].isalnum()
+                or end < len(text) and text[end].isalnum() and text[end - 1].isalnum())
+
+
 def _masks(pattern: str) -> dict[str, int]:
     masks: dict[str, int] = defaultdict(int)
     for i, char in enumerate(pattern):
@@ -66,18 +72,19 @@ def _masks(pattern: str) -> dict[str, int]:
 class ItemMatcher:
     """The pieces of a block of items as one automaton, and what it takes to verify a hit."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_chars: int):
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, short_chars: int):
         self.items = []
         pieces = defaultdict(list)
         for item_id, text in items:
             pattern = fold(text or "").strip()
-            if len(pattern) < min_chars:
+            if not pattern:
                 continue
-            budget = int(len(pattern) * error_rate)
+            short = len(pattern) < short_chars
+            budget = 0 if short else int(len(pattern) * error_rate)
             cuts = [len(pattern) * i // (budget + 1) for i in range(budget + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 pieces[pattern[a:b]].append((len(self.items), a))
-            self.items.append((item_id, pattern, budget, _masks(pattern), _masks(pattern[::-1])))
+            self.items.append((item_id, pattern, short, budget, _masks(pattern), _masks(pattern[::-1])))
         self.pieces = dict(pieces)
         self.automaton = None
 
@@ -95,12 +102,13 @@ class ItemMatcher:
         done: dict[int, list[tuple[int, int]]] = defaultdict(list)  # stretches compared with an item
         for last, (size, places) in self.automaton.iter(text):
             for i, offset in places:
-                item_id, pattern, budget, masks, backward = self.items[i]
+                item_id, pattern, short, budget, masks, backward = self.items[i]
                 if found.get(i, (1,))[0] == 0:
                     continue
                 begin = last + 1 - size - offset  # where the item begins if nothing was edited
                 if text.startswith(pattern, max(begin, 0)) and begin >= 0:
-                    found[i] = (0, begin, begin + len(pattern))
+                    if not short or _whole_words(text, begin, begin + len(pattern)):
+                        found[i] = (0, begin, begin + len(pattern))
                     continue
                 low, high = max(begin - budget, 0), min(begin + len(pattern) + budget, len(text))
                 if budget == 0 or any(a <= low and high <= b for a, b in done[i]):
@@ -117,13 +125,13 @@ class ItemMatcher:
 
 
 def find_benchmark_items(docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RATE,
-                         min_chars: int = MIN_CHARS) -> DataFrame:
+                         short_chars: int = SHORT_CHARS) -> DataFrame:
     """Benchmark items found in documents: doc_id, item_id, distance, start and end (code points).
 
     An item is found where its text occurs with at most ``error_rate`` times its length in edits; A-Z match
     a-z, and kinds of white space match each other. There is one row per document and item, for the best match.
-    Items that are null or shorter than ``min_chars`` characters are left out, as such text says nothing about
-    where it comes from. Null and empty texts hold no item. Rows that repeat a doc_id or an item_id are each searched; rows
+    Items shorter than ``short_chars`` characters are found only without edits and as whole words. Items that are null or
+    blank are never found. Null and empty texts hold no item. Rows that repeat a doc_id or an item_id are each searched; rows
     of the result are distinct. Other columns of both tables are ignored.
     """
     items = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string")) \
@@ -135,7 +143,7 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, error_rate: float =
 
     def search(number: int) -> DataFrame:
         block = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).distinct().collect()
-        matcher = ItemMatcher(sorted(((r["item_id"], r["text"]) for r in block), key=str), error_rate, min_chars)
+        matcher = ItemMatcher(sorted(((r["item_id"], r["text"]) for r in block), key=str), error_rate, short_chars)
         shared = docs.sparkSession.sparkContext.broadcast(matcher)
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,8 +160,12 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, error_rate: float =
 
 
 def without_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    held = cut_lineage(find_benchmark_items(docs, items).select(F.col("doc_id").alias("held_id")).distinct())
+    """The documents that hold no benchmark item, with all their columns.
+
+    Items shorter than ``SHORT_CHARS`` characters remove nothing: such text says too little about where it comes from.
+    """
+    telling = items.where(F.length(F.btrim(F.col("text"), F.lit(" \t\n\x0b\x0c\r"))) >= SHORT_CHARS)
+    held = cut_lineage(find_benchmark_items(docs, telling).select(F.col("doc_id").alias("held_id")).distinct())
     return docs.join(held, docs["doc_id"].eqNullSafe(held["held_id"]), "left_anti")
 
 

@@ -246,7 +246,8 @@ def test_edited_benchmark_items_are_found(spark):
     items = spark.createDataFrame([(7, item), (8, None), (9, "so"), (7, item)], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]): (r["distance"], r["start"], r["end"])
              for r in decontamination.find_benchmark_items(docs, items).collect()}
-    assert found == {(0, 7): (0, 3, 3 + len(item)), (1, 7): (1, 3, 2 + len(item)), (6, 7): (0, 5000, 5000 + len(item))}
+    assert found == {(0, 7): (0, 3, 3 + len(item)), (1, 7): (1, 3, 2 + len(item)), (6, 7): (0, 5000, 5000 + len(item)),
+                     (0, 9): (0, 0, 2), (1, 9): (0, 0, 2)}
 
 
 def test_edited_item_that_repeats_a_piece_is_found():
@@ -257,10 +258,19 @@ def test_edited_item_that_repeats_a_piece_is_found():
     for i in (5, 16, 27, 38, 49):
         copy[i] = "#"
     text = "." * 200 + "".join(copy) + "." * 200
-    matcher = decontamination.ItemMatcher([(7, item)], decontamination.ERROR_RATE, decontamination.MIN_CHARS)
+    matcher = decontamination.ItemMatcher([(7, item)], decontamination.ERROR_RATE, decontamination.SHORT_CHARS)
     assert matcher.find(text) == [(7, 5, 200, 300)]
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    docs = spark.createDataFrame([(1, "The answer is: Forty\nTwo."), (2, "forty twos"), (3, "an x = y2"), (4, "forty-two"), (5, "x = y")],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, " forty two "), (2, "x = y"), (3, " "), (4, "")], "item_id long, text string")
+    found = {tuple(r) for r in decontamination.find_benchmark_items(docs, items).collect()}
+    assert found == {(1, 1, 0, 15, 24), (5, 2, 0, 0, 5)}
+    assert decontamination.without_benchmark_items(docs, items).count() == 5
+
+
 def test_best_match_is_the_edit_distance():
     draw = random.Random(3)
     for _ in range(50):
@@ -291,6 +301,15 @@ def test_languages_are_told_apart(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_model_of_many_languages_stays_small():
+    listed = [code for codes in language_id.FAMILIES.values() for code in codes.split()]
+    codes = [*listed, *(f"x{i}" for i in range(20))]
+    model = language_id.LanguageModel({code: [f"{code} {code * 2} {code * 3}"] for code in codes})
+    assert len(codes) > 100 and sum(m.nbytes for m in model.machines) < 200e6
+    unlisted = language_id.LanguageModel({f"x{i}": [f"{chr(97 + i % 26)}{chr(97 + i // 26)} " * 5] for i in range(60)})
+    assert len(unlisted.machines) == 60
+
+
 def test_wrong_labels_and_unknown_languages(spark):
     # Made-up sentences of common words; one has a wrong label, and one is in a language that no other has.
     words = {"en": "the and of to in is that it was for on with", "de": "der die und das ist nicht ein zu mit auf den von"}
