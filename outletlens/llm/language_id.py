@@ -2,8 +2,9 @@
 
 A text is described by the average weight of its byte pairs and triples (A-Z in lower case, everything
 in ASCII that is not a letter as a blank), so every byte of the whole text counts and no vector per text is
-built. Both steps vote among linear support vector machines, one for each two classes: the first separates families,
-the second closely related languages of the chosen family, which share so much that a flat classifier mixes them up.
+built. One linear support vector machine per family tells it from all others. Within the chosen family, machines for each
+two of its languages vote, as related languages share so much that a flat classifier mixes them up. So the model grows
+with the number of families, and with pairs only inside a family: all languages listed here take about 175 MB.
 """
 
 from __future__ import annotations
@@ -49,14 +50,17 @@ _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[:128] = 32
 for _c in range(ord("a"), ord("z") + 1):
     _FOLD[_c] = _FOLD[_c - 32] = _c
+_KINDS = len(np.unique(_FOLD))  # bytes that differ after folding
+_RANK = np.searchsorted(np.unique(_FOLD), np.arange(256)).astype(np.int32)
+PAIRS = _KINDS ** 2
 
 
 def _grams(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of the byte pair and the byte triple that begin at each byte but the last two."""
     b = _FOLD[raw]
-    pairs = b[:-2] << 8 | b[1:-1]
-    triples = (pairs << 8 | b[2:]) * np.uint32(2_654_435_761) >> np.uint32(16)
-    return pairs.astype(np.int32), triples.astype(np.int32) + BUCKETS
+    triples = (b[:-2] << 16 | b[1:-1] << 8 | b[2:]) * np.uint32(2_654_435_761) >> np.uint32(16)
+    kinds = _RANK[b]
+    return kinds[:-2] * _KINDS + kinds[1:-1], triples.astype(np.int32) + PAIRS
 
 
 def _vector(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +81,7 @@ def _separate(one: list, other: list) -> np.ndarray:
     rows = [(g, v / norm, y) for g, v, y in rows]
     squares = [v @ v + 1 for _, v, _ in rows]
     limits = {1.0: PENALTY * len(rows) / (2 * len(one)), -1.0: PENALTY * len(rows) / (2 * len(other))}
-    weights, alphas = np.zeros(2 * BUCKETS + 1), np.zeros(len(rows))
+    weights, alphas = np.zeros(PAIRS + BUCKETS + 1), np.zeros(len(rows))
     order = np.random.Generator(np.random.PCG64(1))
     for _ in range(EPOCHS):
         for i in order.permutation(len(rows)):
@@ -92,8 +96,12 @@ def _separate(one: list, other: list) -> np.ndarray:
     return weights.astype(np.float32)
 
 
+def _probability(margins: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(np.clip(-3 * margins, -50, 50)))
+
+
 class LanguageModel:
-    """Support vector machines between families, and between the languages of each family."""
+    """A support vector machine for each family, and one for each two languages of a family."""
 
     def __init__(self, examples: dict[str, list[str]]):
         vectors = {lang: [_vector(t) for t in texts] for lang, texts in sorted(examples.items())}
@@ -103,7 +111,8 @@ class LanguageModel:
         self.families = list(families.values())
         joined = [[v for lang in langs for v in vectors[lang]] for langs in self.families]
         self.machines: list[np.ndarray] = []
-        self.between = self._pairs(joined)
+        if len(joined) > 1:
+            self.machines = [_separate(own, [v for other in joined if other is not own for v in other]) for own in joined]
         self.within = [self._pairs([vectors[lang] for lang in langs]) for langs in self.families]
 
     def _pairs(self, classes: list) -> list[tuple[int, int, int]]:
@@ -118,7 +127,7 @@ class LanguageModel:
         """The class with most votes (ties: the larger sum of margins), and its weakest probability."""
         votes, worst = np.zeros((classes, margins.shape[1])), np.ones((classes, margins.shape[1]))
         for i, j, k in pairs:
-            p = 1 / (1 + np.exp(np.clip(-3 * margins[k], -50, 50)))
+            p = _probability(margins[k])
             for c, q in ((i, p), (j, 1 - p)):
                 votes[c] += (q >= 0.5) + q / (2 * classes)
                 worst[c] = np.minimum(worst[c], q)
@@ -145,7 +154,8 @@ class LanguageModel:
                             / np.maximum(length, 1) + w[-1] for w in self.machines]).reshape(-1, n)
         folded = _FOLD[spaced[1:]]
         letters = np.add.reduceat(np.append((folded >= ord("a")) & (folded <= ord("z")), False), at[:-1], dtype=np.int64)
-        family, sure = self._vote(margins, self.between, len(self.families))
+        families = margins[:len(self.families)] if len(self.families) > 1 else np.full((1, n), np.inf)
+        family, sure = families.argmax(axis=0), _probability(families.max(axis=0))
         out = np.full(n, UNDETERMINED, object)
         for f, langs in enumerate(self.families):
             lang, score = self._vote(margins, self.within[f], len(langs))
