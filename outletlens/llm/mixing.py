@@ -2,8 +2,10 @@
 
 Every source has a target number of words and a weight schedule over training time (0 to 1). The integral
 of the schedule, scaled to the target, is the source's cumulative demand. Documents of a source queue in a random but fixed
-order; a document that starts after w words of its source is due when the demand reaches w, so inverting the demand
-gives its training position. Sorting all documents by position interleaves the sources as scheduled.
+order, which repeats while the demand lasts; a copy that starts after w words of its source is due when the demand
+reaches w, so inverting the demand gives its training position. The copies whose middle is due before training ends
+are taken. Sorting them by position interleaves the sources as scheduled, and what the mix takes of a document is
+counted in that sequence.
 
 Only DataFrame functions are used. The queue of a source is cut into hash ranges, so that one source can
 hold most of the corpus without meeting in one task.
@@ -48,20 +50,21 @@ def source_targets(sized: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFram
 
 
 def _due(share: Column, slope: Column) -> Column:
-    """When a source has given this share of its target.
+    """When a source has given this share of its target: up to 1 within training, above 1 if never.
 
     The schedule 1 + slope (2t - 1) has the integral t + slope (t^2 - t); this is its inverse.
     """
-    share = F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
+    within = F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
     b = 1 - slope
-    return F.when(slope == 0, share).otherwise((F.sqrt(b * b + 4 * slope * share) - b) / (2 * slope))
+    due = F.when(slope == 0, within).otherwise((F.sqrt(b * b + 4 * slope * within) - b) / (2 * slope))
+    return F.when(share > 1, share).otherwise(F.least(due, F.lit(1.0)))
 
 
 def mix_sources(docs: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """Choose how often each document is taken, and when.
+    """The training sequence, told by document: how often each is taken, when, and at which places.
 
-    Returns doc_id, text_key (a hash of the text), source, size (words), source_size, target, taken (words, repeats counted) and positions (one
-    training time per copy), one row per input row. Heavier sources grow over training, lighter ones fade.
+    Returns doc_id, text_key (a hash of the text), source, size (words), source_size, target, taken (words, repeats counted), positions (one
+    training time per copy) and places (each copy's number in the sequence, from 1), one row per input row. Heavier sources grow over training, lighter ones fade.
     Documents are taken whole. Null and blank texts have no words and are never taken; a null source
     is a source of its own, last in order. Rows that repeat a doc_id count each. Other columns of ``docs`` are ignored.
     """
@@ -89,17 +92,28 @@ def mix_sources(docs: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
     queued = beside(sized.withColumn("start", F.coalesce(F.sum("size").over(inside), F.lit(0))), ranges, "range")
     queued = beside(queued, targets).withColumn("start", F.col("start") + F.col("ahead"))
 
-    # A pass over the source takes each document whose middle lies before the target.
-    left = F.col("target") - F.col("start") - F.col("size") / 2
-    passes = F.when((F.col("size") == 0) | (left < 0), 0).otherwise(
-        F.least(F.floor(left / F.greatest("source_size", F.lit(1))) + 1, F.lit(max_repeats)))
-    queued = cut_lineage(queued.withColumns({"copies": passes.cast("long"), "slope": (F.col("weight") - 2) / 2})
+    def when_due(words: Column) -> Column:
+        """When each copy's word is due, which lies ``words`` into its pass over the source."""
+        return F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda i: _due(
+            (words + i * F.col("source_size")) / F.greatest("target", F.lit(1e-9)), F.col("slope")))
+
+    queued = queued.withColumn("slope", (F.col("weight") - 2) / 2)
+    in_time = F.size(F.filter(when_due(F.col("start") + F.col("size") / 2), lambda due: due <= 1))
+    queued = cut_lineage(queued.withColumn("copies", F.when(F.col("size") == 0, 0).otherwise(in_time).cast("long"))
                          .drop("ahead", "range", "weight"))
-    return _tune(queued, beside, max_repeats).select(
-        "doc_id", "text_key", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
-        F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda i: _due(
-            (F.col("start") + i * F.col("source_size")) / F.greatest("target", F.lit(1e-9)), F.col("slope")))
-        .alias("due"), "copies").withColumn("positions", F.expr("slice(due, 1, int(copies))")).drop("due", "copies")
+    queued = _tune(queued, beside, max_repeats).withColumn("due", when_due(F.col("start")))
+
+    row = ["doc_id", "text_key", "source", "size", "source_size", "target"]
+    copies = queued.select(*row, "key", "start", F.explode(F.expr("slice(due, 1, int(copies))")).alias("due")) \
+        .withColumn("position", F.least("due", F.lit(1.0))).drop("due")
+    sequence = global_positions(copies, [("position", True), ("key", True), ("start", True)], "place")
+    # Where a document's words start in its source tells rows with the same text and doc_id apart.
+    taken = sequence.groupBy(*row, "key", "start").agg(
+        F.sum("size").alias("taken"), F.sort_array(F.collect_list(F.struct("place", "position"))).alias("copies")) \
+        .select(*row, "taken", F.col("copies.position").alias("positions"), F.col("copies.place").alias("places"))
+    return taken.unionByName(queued.where("copies = 0").select(
+        *row, F.lit(0).cast("long").alias("taken"), F.array().cast("array<double>").alias("positions"),
+        F.array().cast("array<bigint>").alias("places")))
 
 
 def _tune(queued: DataFrame, beside, max_repeats: int) -> DataFrame:
@@ -120,23 +134,23 @@ def _tune(queued: DataFrame, beside, max_repeats: int) -> DataFrame:
 
 
 def curriculum(docs: DataFrame) -> DataFrame:
-    """The training sequence: all columns of the documents taken, once per copy, sorted by training position.
+    """The training sequence: all columns of the documents taken, once per copy, in the order of the mix.
 
     Rows that repeat a doc_id and its text each take the copies of one of them.
     """
     plan = mix_sources(docs).groupBy(F.xxhash64("doc_id", "text_key").alias("key"), "text_key") \
-        .agg(F.sort_array(F.collect_list("positions")).alias("repeats")).where("exists(repeats, x -> size(x) > 0)")
+        .agg(F.sort_array(F.collect_list("places")).alias("repeats")).where("exists(repeats, x -> size(x) > 0)")
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key")) \
         .withColumn("key", F.xxhash64(F.col("row.doc_id").cast("long"), "text_key"))
     taken = rows.join(plan, ["key", "text_key"])
     number = F.row_number().over(Window.partitionBy("key", "text_key").orderBy("key"))
     numbered = taken.where("size(repeats) = 1").withColumn("number", F.lit(1)) \
         .union(taken.where("size(repeats) > 1").withColumn("number", number))  # only repeated rows are shuffled for it
-    return numbered.select("row", "key", F.explode(F.col("repeats")[F.col("number") - 1]).alias("position")) \
-        .orderBy("position", "key").select("row.*")
+    return numbered.select("row", F.explode(F.col("repeats")[F.col("number") - 1]).alias("place")) \
+        .orderBy("place").select("row.*")
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the mix takes of every document."""
+    """How many words the mix takes of every document, and where they stand in the training sequence."""
     return mix_sources(tables.read_documents(spark, data_dir)).select(
-        "doc_id", "size", "source_size", "target", "taken", "positions")
+        "doc_id", "size", "source_size", "target", "taken", "positions", "places")

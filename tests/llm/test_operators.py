@@ -169,6 +169,14 @@ def test_mix_meets_its_targets(docs, rows):
         assert abs(taken[s] - targets[s]) <= max(r["size"] for r in found.values() if r["source"] == s) / 2
 
 
+def test_mix_is_one_sequence_in_the_order_of_training(docs):
+    copies = sorted((place, position, r["size"]) for r in mixing.mix_sources(docs).collect()
+                    for place, position in zip(r["places"], r["positions"], strict=True))
+    assert [place for place, *_ in copies] == list(range(1, len(copies) + 1))
+    assert [position for _, position, _ in copies] == sorted(position for _, position, _ in copies)
+    assert sum(size for *_, size in copies) == sum(r["taken"] for r in mixing.mix_sources(docs).collect()) > 0
+
+
 def test_fingerprints_add_up_and_tell_edits(spark, docs, rows):
     texts = {i: t or "" for i, t, *_ in rows}
     order = sorted(texts, reverse=True)
