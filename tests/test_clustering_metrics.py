@@ -87,6 +87,16 @@ def _silhouette_by_hand(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.array(values)
 
 
+def test_distance_sums_of_all_clusters_travel_in_one_row(spark):
+    # Made-up points in 50 clusters.
+    df = spark.createDataFrame([(i, [float(i)], [i % 50]) for i in range(500)],
+                               "restaurantid long, features array<double>, labels array<int>")
+    sizes = df.selectExpr("0 AS j", "labels[0] AS cluster").groupBy("j", "cluster").agg(F.count("*").alias("rows"))
+    sums = metrics.silhouette_sums(df, metrics._Clusters(sizes.toPandas(), 1))
+    met = sums.groupBy("restaurantid").count().agg(F.min("count"), F.max("count")).first()
+    assert met[0] == met[1] < 50  # once per block, not once per cluster
+
+
 def test_sampled_silhouette_scores_small_labellings_in_full(spark):
     # Made-up points; the second labelling covers a tenth of them.
     rng = np.random.default_rng(1)
