@@ -34,6 +34,13 @@ def test_nearest_rows_match_all_pairs(spark, monkeypatch):
     assert neighbors.nearest_rows(rows.limit(0), 15, ["grid"]).count() == 0
 
 
+def test_nearest_rows_with_empty_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "BLOCK_ROWS", 1)
+    rows = spark.createDataFrame([(i, [float(i * i)]) for i in range(6)], "restaurantid long, x array<double>")
+    found = {r["restaurantid"]: r["x"] for r in neighbors.nearest_rows(rows, 2, ["x"]).collect()}
+    assert found == {0: [1, 2], 1: [0, 2], 2: [1, 0], 3: [2, 4], 4: [3, 5], 5: [4, 3]}
+
+
 def test_peers_and_gaps(spark):
     scored = spark.createDataFrame([(1, 50.0, 10.0, 0.5), (2, 70.0, 20.0, 0.1), (3, 70.0, None, 0.2), (4, 10.0, 40.0, 0.4)],
                                    "restaurantid long, gpi_score double, total_net_profit double, cost_discipline_score double")
