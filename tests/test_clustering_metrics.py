@@ -160,3 +160,19 @@ def test_kmeans_recovers_planted_clusters(spark):
         fit = kmeans.fit_runs(df.repartition(parts), [kmeans.KMeansRun("k3", 3, 42)], starts=4)
         lab = kmeans.assign_labels(df, fit.centers).orderBy("restaurantid").toPandas()["cluster"].to_numpy()
         assert len(set(zip(lab, truth))) == 3  # a one-to-one relabelling of the truth
+
+
+@pytest.mark.parametrize("k", [5, 70])
+def test_kmeans_pass_returns_one_row_of_sums_for_each_start(spark, k):
+    rng = np.random.default_rng(4)
+    x, centers = rng.normal(size=(400, 3)), rng.normal(size=(2, k, 3))
+    df = spark.createDataFrame([(i, [float(v) for v in p], [i % 2 == 0]) for i, p in enumerate(x)],
+                               "restaurantid long, features array<double>, member array<boolean>")
+    found = kmeans._step(kmeans._packed(df), {i: (0, c) for i, c in enumerate(centers)}, inertia=True)
+    for i, c in enumerate(centers):
+        d2 = ((x[::2, None] - c[None]) ** 2).sum(2)
+        own = d2.argmin(1)
+        counts, sums, inertia = found[i]
+        assert counts.tolist() == np.bincount(own, minlength=k).tolist()
+        assert sums == pytest.approx(np.array([x[::2][own == j].sum(0) for j in range(k)]))
+        assert inertia == pytest.approx(d2.min(1).sum())
