@@ -176,3 +176,15 @@ def test_kmeans_pass_returns_one_row_of_sums_for_each_start(spark, k):
         assert counts.tolist() == np.bincount(own, minlength=k).tolist()
         assert sums == pytest.approx(np.array([x[::2][own == j].sum(0) for j in range(k)]))
         assert inertia == pytest.approx(d2.min(1).sum())
+
+
+@pytest.mark.parametrize("k", [2, 7, 100])
+def test_nearest_centres_in_shared_memory(k):
+    rng = np.random.default_rng(k)
+    x, centers = rng.integers(0, 4, (300, 3)).astype(float), rng.integers(0, 4, (5, k, 3)).astype(float)
+    room = np.full(300 * 5 * k + 10, np.nan)  # what an earlier call left there must not matter
+    d2 = ((x[None, :, None, :] - centers[:, None, :, :]) ** 2).sum(-1)
+    own = kmeans._nearest(x, centers, room)
+    assert (own == d2.argmin(2)).all()  # whole numbers, so ties are exact
+    sums = kmeans._cluster_sums(x, own, k, room)
+    assert (sums == np.vstack([[x[o == c].sum(0) for c in range(k)] for o in own])).all()
