@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from outletlens.operators import dbscan, kmeans, metrics, ward
+from outletlens.operators import blocks, dbscan, kmeans, metrics, ward
 
 POINTS = [0.0, 1.0, 4.0, 5.0, 11.0]
 LABELS = [0, 0, 1, 1, 2]
@@ -188,3 +188,11 @@ def test_nearest_centres_in_shared_memory(k):
     assert (own == d2.argmin(2)).all()  # whole numbers, so ties are exact
     sums = kmeans._cluster_sums(x, own, k, room)
     assert (sums == np.vstack([[x[o == c].sum(0) for c in range(k)] for o in own])).all()
+
+
+def test_distances_in_shared_memory():
+    a, b = np.arange(12.0).reshape(4, 3), np.ones((2, 3))
+    room = np.full((2, 20), np.nan)
+    got = blocks.squared_distances(a, b, room)
+    assert np.shares_memory(got, room)
+    assert (got == ((a[:, None] - b[None]) ** 2).sum(-1)).all()
