@@ -167,6 +167,15 @@ class Encoder:
             yield whole[i] if i in whole else ids[a:b]
 
 
+def forget_encoders() -> None:
+    """Free the tokenizers and known pieces of this process; the next text to encode loads them again.
+
+    Spark uses the same processes to write token files and to read them back, which needs no tokenizer.
+    """
+    _encoders.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def _strings(raw: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(raw))
 
@@ -285,6 +294,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ahead"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         digest, data, id_bytes = shared.value
         unpack = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(data) if data else None)
         for batch in batches:

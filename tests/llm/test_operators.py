@@ -429,3 +429,9 @@ def test_token_files_keep_the_order_of_training(spark, docs):
     assert [r["doc_id"] for r in written] == [r["doc_id"] for r in mixed.orderBy(
         "_metadata.file_name", "_metadata.row_index").collect()]
     assert [r["doc_id"] for r in written] != sorted(r["doc_id"] for r in written)
+
+
+def test_encoders_are_freed_before_reading():
+    token_files._encoders["tokenizer.json", False] = object()
+    token_files.forget_encoders()
+    assert not token_files._encoders
