@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,18 @@ def test_bad_cells_and_categories(spark):
     assert out[1]["bad_cells"] == 1 and out[1]["aov"] == 12.5 and out[1]["cuisinetype"] is None
 
 
+def test_generated_methods_are_short_enough_to_compile(spark, capsys):
+    from outletlens import presets
+    from outletlens.operators import cleaning
+
+    text = [presets.NAME, *presets.CATEGORIES, *presets.MEASURES]
+    schema = "restaurantid long, as_of date, loaded_at timestamp, batch_id long, source_id int, line_no int, " \
+        + ", ".join(f"{c} string" for c in text)
+    cleaning.parse_lines(spark.createDataFrame([], schema)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000  # Java interprets longer methods
+
+
 def test_header_standardisation(spark):
     df = spark.createDataFrame([("RestaurantID",), ("Delivery Radius (KM)",), (" Share-UE",)], "h string")
     got = [r["s"] for r in df.select(parsing.standard_column_name(F.col("h")).alias("s")).collect()]
