@@ -76,6 +76,22 @@ def test_dbscan_equals_all_pairs_with_split_cells_and_border_ties(spark):
     assert [r["cluster"] for r in out] == expected
 
 
+def test_density_clustering_does_not_send_all_blocks_of_a_cell_to_each_other(spark, monkeypatch):
+    # Made-up points in one cell; each block holds fewer rows than a core row needs.
+    df = spark.range(640).selectExpr("id AS restaurantid", "array(id / 1000D) AS features", "id / 1000D AS g")
+    compared = []
+    compare = dbscan.compare
+
+    def counted(placed, pairs, kernel, schema):
+        compared.append(pairs.count())
+        return compare(placed, pairs, kernel, schema)
+
+    monkeypatch.setattr(dbscan, "compare", counted)
+    out = dbscan.dbscan(df, ["g"], eps=1.0, min_points=60, block_rows=16).collect()
+    assert {(r["cluster"], r["is_core"]) for r in out} == {(0, True)}
+    assert sum(compared) < 3 * 40  # 40 blocks
+
+
 def _silhouette_by_hand(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
     dist = np.sqrt(((x[:, None] - x[None]) ** 2).sum(2))
     values = []
