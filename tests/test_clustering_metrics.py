@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,6 +104,14 @@ def _silhouette_by_hand(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.array(values)
 
 
+def test_the_estimated_silhouette_keeps_all_cores_busy(spark):
+    # Made-up points in one partition.
+    df = spark.range(100).selectExpr("id AS restaurantid", "array(double(id)) AS features", "array(int(id % 2)) AS labels")
+    sizes = pd.DataFrame({"j": [0, 0], "cluster": [0, 1], "rows": [50, 50]})
+    sums = metrics.sampled_silhouette_sums(df.coalesce(1), metrics._Clusters(sizes, 1), 100, 42)
+    assert sums.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_distance_sums_of_all_clusters_travel_in_one_row(spark):
     # Made-up points in 50 clusters.
     df = spark.createDataFrame([(i, [float(i)], [i % 50]) for i in range(500)],
