@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from outletlens import presets
 from outletlens.functions.quantiles import exact_quantiles, exact_quantile_values
 from outletlens.functions.stats import dominant
-from outletlens.operators import actions, portfolio, profiles, reduction, scoring, views
+from outletlens.operators import actions, cleaning, portfolio, profiles, reduction, scoring, views
 from outletlens.plans import pipeline
 
 
@@ -219,3 +219,19 @@ def test_loadings_and_themes(spark):
     assert top == [(1, "bottom", "aov"), (1, "top", "cogsrate"), (2, "bottom", "segment_a"), (2, "top", "segment_a")]
     themes = {r.component: (r.theme, r.cost_pressure, r.growth_momentum) for r in reduction.themes(loadings).collect()}
     assert themes == {1: ("Cost pressure", 0.9, 0.3), 2: (presets.PCA_THEME_NONE, 0.0, 0.0)}
+
+
+def test_only_outlets_with_many_lines_are_spread_for_late_lines(spark, monkeypatch):
+    # Made-up feed: two months of each outlet, and 20 late lines of outlet 1.
+    feed = spark.range(40).selectExpr("id DIV 2 AS restaurantid", "make_date(2024, 1 + int(id % 2), 1) AS as_of",
+                                      "make_timestamp(2024, 3 + int(id % 2), 1, 0, 0, 0) AS loaded_at",
+                                      "1L AS batch_id", "int(id) AS line_no")
+    late = spark.range(20).selectExpr("1L AS restaurantid", "DATE'2024-01-01' AS as_of", "TIMESTAMP'2024-04-03' AS loaded_at",
+                                      "2L AS batch_id", "int(id) AS line_no")
+    written = []
+    cut = cleaning.cut_lineage
+    monkeypatch.setattr(cleaning, "cut_lineage", lambda df: written.append(cut(df)) or written[-1])
+    monkeypatch.setattr(cleaning, "MANY_LINES", 10)
+    out = cleaning.late_feed_lines(feed.unionByName(late)).collect()
+    assert sorted((r["batch_id"], r["line_no"], r["restaurantid"], r["lag_days"]) for r in out) == [(2, i, 1, 2) for i in range(20)]
+    assert [r["restaurantid"] for r in written[0].where("many").collect()] == [1]
