@@ -221,3 +221,8 @@ def test_distances_in_shared_memory():
     got = blocks.squared_distances(a, b, room)
     assert np.shares_memory(got, room)
     assert (got == ((a[:, None] - b[None]) ** 2).sum(-1)).all()
+
+
+def test_distances_need_room_for_the_result_only():
+    a, b = np.arange(12.0).reshape(4, 3), np.ones((2, 3))
+    assert (blocks.squared_distances(a, b, np.empty(8)) == ((a[:, None] - b[None]) ** 2).sum(-1)).all()
