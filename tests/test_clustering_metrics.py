@@ -226,3 +226,24 @@ def test_distances_in_shared_memory():
 def test_distances_need_room_for_the_result_only():
     a, b = np.arange(12.0).reshape(4, 3), np.ones((2, 3))
     assert (blocks.squared_distances(a, b, np.empty(8)) == ((a[:, None] - b[None]) ** 2).sum(-1)).all()
+
+
+def test_kmeans_deals_rows_evenly_over_all_cores(spark):
+    rows = spark.range(0, 8000, 1, 1).selectExpr("id AS restaurantid", "array(double(id)) AS features", "array(true) AS member")
+    shares = [sum(len(b["ids"]) // 8 for b in part) for part in kmeans._packed(rows).rdd.glom().collect()]
+    cores = spark.sparkContext.defaultParallelism
+    assert len(shares) == cores and sum(shares) == 8000
+    assert max(shares) < 1.25 * 8000 / cores
+
+
+def test_kmeans_pass_gives_the_same_sums_with_and_without_a_shuffle(spark, monkeypatch):
+    x = np.random.default_rng(8).normal(size=(300, 3))
+    packed = kmeans._packed(spark.createDataFrame([(i, p.tolist(), [True]) for i, p in enumerate(x)],
+                                                  "restaurantid long, features array<double>, member array<boolean>"))
+    live = {i: (0, x[5 * i:5 * i + 4]) for i in range(3)}
+    direct = kmeans._step(packed, live, inertia=True)
+    monkeypatch.setattr(kmeans, "_SUMS_FROM_TASKS", 0)
+    shuffled = kmeans._step(packed, live, inertia=True)
+    for i in live:
+        assert direct[i][0].sum() == 300 and (direct[i][0] == shuffled[i][0]).all()
+        assert direct[i][1] == pytest.approx(shuffled[i][1]) and direct[i][2] == pytest.approx(shuffled[i][2])
